@@ -7,8 +7,9 @@ number ``N / D`` and the answer in hundredths is computed with integral division
 
     hundredths = sign(N * D) * ((200 * |N| + |D|) div (2 * |D|))
 
-which is the exact quotient ``100 * N / D`` rounded half away from zero, for any
-magnitude a ``decimal(38, 0)`` holds.  All of it stays JVM-side in generated code.
+which is the exact quotient ``100 * N / D`` rounded half away from zero.  The floor
+division subtracts the remainder first, so the decimal quotient is a whole number and
+nothing narrows to a 64-bit integer; any answer up to 32 digits is exact.  All of it stays JVM-side in generated code.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 WHOLE = "decimal(38,0)"
 RESULT = "decimal(38,2)"
-_ZERO = F.lit(0).cast(WHOLE)
 
 
 def _col(x: Column | str) -> Column:
@@ -40,9 +40,11 @@ def ratio_r2(numerator: Column | str, denominator: Column | str) -> Column:
     """
     n = _whole(_col(numerator))
     d = _whole(_col(denominator))
-    abs_d = F.nullif(F.abs(d), _ZERO)
-    hundredths = F.call_function("div", F.abs(n) * F.lit(200) + abs_d, abs_d * F.lit(2))
-    negative = (n < _ZERO) != (d < _ZERO)
+    zero = F.lit(0).cast(WHOLE)
+    abs_d = F.nullif(F.abs(d), zero)
+    top, bottom = (F.abs(n) * F.lit(200) + abs_d).cast(WHOLE), (abs_d * F.lit(2)).cast(WHOLE)
+    hundredths = ((top - F.pmod(top, bottom)) / bottom).cast(WHOLE)
+    negative = (n < zero) != (d < zero)
     signed = F.when(negative, -hundredths).otherwise(hundredths)
     return (signed.cast(WHOLE) * F.lit(Decimal("0.01"))).cast(RESULT)
 
