@@ -32,12 +32,34 @@ def _whole(x: Column) -> Column:
     return (x.cast("decimal(38,2)") * F.lit(100)).cast(WHOLE)
 
 
+def _name(x: Column | str) -> str | None:
+    """A column name quoted for SQL text, or None for a Column expression."""
+    return "`" + x.replace("`", "``") + "`" if isinstance(x, str) else None
+
+
+def _ratio_sql(numerator: str, denominator: str) -> str:
+    """The rounding below as one Spark SQL expression over SQL operands."""
+    n = f"CAST(CAST({numerator} AS DECIMAL(38,2)) * 100 AS {WHOLE})"
+    d = f"CAST(CAST({denominator} AS DECIMAL(38,2)) * 100 AS {WHOLE})"
+    abs_d = f"NULLIF(ABS({d}), CAST(0 AS {WHOLE}))"
+    top = f"CAST(ABS({n}) * 200 + {abs_d} AS {WHOLE})"
+    bottom = f"CAST({abs_d} * 2 AS {WHOLE})"
+    hundredths = f"CAST(({top} - PMOD({top}, {bottom})) / {bottom} AS {WHOLE})"
+    signed = f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{hundredths} ELSE {hundredths} END"
+    return f"CAST(CAST({signed} AS {WHOLE}) * 0.01 AS {RESULT})"
+
+
 def ratio_r2(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` rounded half away from zero to 2 places, as decimal(38,2).
 
     Null when either side is null or the denominator is 0.  Operands may be integral or
-    decimal with at most two fractional digits.
+    decimal with at most two fractional digits.  Given column names, the expression is
+    built as one SQL expression (a single call into the JVM); given Columns, it is
+    composed from the same operations.
     """
+    n_name, d_name = _name(numerator), _name(denominator)
+    if n_name is not None and d_name is not None:
+        return F.expr(_ratio_sql(n_name, d_name))
     n = _whole(_col(numerator))
     d = _whole(_col(denominator))
     zero = F.lit(0).cast(WHOLE)
@@ -51,11 +73,18 @@ def ratio_r2(numerator: Column | str, denominator: Column | str) -> Column:
 
 def percent_r2(part: Column | str, whole: Column | str) -> Column:
     """``part * 100 / whole`` rounded exactly to 2 places."""
+    part_name, whole_name = _name(part), _name(whole)
+    if part_name is not None and whole_name is not None:
+        return F.expr(_ratio_sql(f"CAST({part_name} AS DECIMAL(38,2)) * 100", whole_name))
     return ratio_r2(_col(part).cast("decimal(38,2)") * F.lit(100), whole)
 
 
 def gap_percent_r2(actual: Column | str, target: Column | str) -> Column:
     """Signed gap ``(actual - target) * 100 / target`` rounded exactly to 2 places."""
+    a_name, t_name = _name(actual), _name(target)
+    if a_name is not None and t_name is not None:
+        gap = f"(CAST({a_name} AS DECIMAL(38,2)) - CAST({t_name} AS DECIMAL(38,2))) * 100"
+        return F.expr(_ratio_sql(gap, t_name))
     actual, target = _col(actual), _col(target)
     return percent_r2(actual.cast("decimal(38,2)") - target.cast("decimal(38,2)"), target)
 

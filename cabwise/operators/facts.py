@@ -11,6 +11,7 @@ stored fact table can stand in for the raw trips.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +51,30 @@ def trip_measures() -> list[Column]:
         F.count_if(F.col("passenger_type") == "repeated").alias("repeated_trips"),
     ]
     for total, count, source in SUMMED:
-        value = F.col(source)
         if source.endswith("rating"):
-            value = value.cast("bigint")
-        exprs += [F.sum(value).alias(total), F.count(source).alias(count)]
+            summed = F.sum(F.col(source).cast("bigint"))
+        else:
+            summed = cents_to_amount(F.sum(amount_to_cents(F.col(source))))
+        exprs += [summed.alias(total), F.count(source).alias(count)]
     return exprs
 
 
+def amount_to_cents(amount: Column) -> Column:
+    """A ``decimal(12,2)`` amount as whole cents in a ``bigint``.
+
+    Summing 64-bit integers runs in Spark's fast aggregation path, where a sum of
+    ``decimal(12,2)`` values needs a ``decimal(22,2)`` buffer and arbitrary-precision
+    arithmetic per row (more than twice as slow).  Exact, and ANSI mode raises on an
+    overflow instead of wrapping; a group would need over 9 * 10**16 in amounts.
+    """
+    return (amount * F.lit(Decimal(100))).cast("bigint")
+
+
+def cents_to_amount(cents: Column) -> Column:
+    """Whole cents back to an exact two-place ``decimal(22,2)`` amount."""
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)")
+
+
 def trip_facts(trips: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """Aggregate raw trip rows to ``keys`` with every additive measure."""
     return trips.groupBy(*keys).agg(*trip_measures())

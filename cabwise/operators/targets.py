@@ -17,6 +17,6 @@ def target_status(actual: Column, target: Column, inclusive: bool, met: str, mis
     return F.when(reached, F.lit(met)).otherwise(F.lit(missed))
 
 
-def target_gap(actual: Column, target: Column) -> Column:
+def target_gap(actual: Column | str, target: Column | str) -> Column:
     """Exact ``(actual - target) * 100 / target`` to two places; null for a 0 or null target."""
     return gap_percent_r2(actual, target)

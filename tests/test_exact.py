@@ -48,3 +48,19 @@ def test_decimal_operands_keep_two_places(spark):
         ratio_r2(F.lit(Decimal("99999999999999999999.99")), F.lit(Decimal("3.00"))).alias("r")
     )
     assert huge.first()["r"] == Decimal("33333333333333333333.33")
+
+
+def test_named_and_column_operands_agree(spark):
+    rng = random.Random(11)
+    pairs = [(rng.randint(-10**9, 10**9), rng.randint(-500, 500)) for _ in range(2000)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    rows = df.select(
+        ratio_r2("n", "d").alias("a"),
+        ratio_r2(F.col("n"), F.col("d")).alias("b"),
+        percent_r2("n", "d").alias("c"),
+        percent_r2(F.col("n"), F.col("d")).alias("e"),
+        gap_percent_r2("n", "d").alias("g"),
+        gap_percent_r2(F.col("n"), F.col("d")).alias("h"),
+    ).collect()
+    for r in rows:
+        assert r["a"] == r["b"] and r["c"] == r["e"] and r["g"] == r["h"]
