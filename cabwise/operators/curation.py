@@ -1,15 +1,14 @@
 """Curation of trip records: normalised codes, one current version per trip, validity.
 
-The current version of a trip is the record with the latest ``ingested_at``.  It is
-picked with ``max`` over a struct that leads with ``ingested_at`` and carries every
-other column, an ordinary aggregate: copies of one trip collapse map-side however
-many there are, no window sorts a trip's records, and ties resolve to the same record
-on every run, so a recomputed task after a lost executor yields identical rows.
+The current version of a trip is the record with the latest ``ingested_at``, picked
+by a top-1 per trip that Spark limits inside each task before the shuffle: copies of
+one trip collapse map-side however many there are, and ties resolve to the same
+record on every run, so a recomputed task after a lost executor yields identical rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.text import normalised_code, normalised_type
@@ -28,16 +27,19 @@ def normalise(trips: DataFrame) -> DataFrame:
 
 
 def current_versions(records: DataFrame) -> DataFrame:
-    """One row per non-null ``trip_id``: its record with the latest ``ingested_at``."""
+    """One row per non-null ``trip_id``: its record with the latest ``ingested_at``.
+
+    Ties on ``ingested_at`` are broken by every other column, so the same record wins
+    on every run.  Spark plans ``row_number() == 1`` as a group limit applied inside
+    each task before the shuffle and again after it, so however many copies one trip
+    has, each task sends at most one row of it across the network.
+    """
     others = [c for c in TRIP_COLUMNS if c not in ("trip_id", "ingested_at")]
-    latest = F.max(F.struct("ingested_at", *others)).alias("_v")
-    return (
-        records.where(F.col("trip_id").isNotNull())
-        .groupBy("trip_id")
-        .agg(latest)
-        .select("trip_id", *[F.col(f"_v.{c}").alias(c) for c in others + ["ingested_at"]])
-        .select(*TRIP_COLUMNS)
+    order = [F.col(c).desc_nulls_last() for c in ["ingested_at", *others]]
+    ranked = records.where(F.col("trip_id").isNotNull()).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("trip_id").orderBy(*order))
     )
+    return ranked.where(F.col("_rank") == 1).select(*TRIP_COLUMNS)
 
 
 def rejection_reason(cities: DataFrame, calendar: DataFrame, records: DataFrame) -> DataFrame:
