@@ -49,6 +49,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition = partition if partition is not None else F.lit("all")
+        self._head: Commit | None = None
 
     def part_key(self) -> Column:
         """The partition key of each row, as the folder name Spark writes for it."""
@@ -57,7 +58,13 @@ class SnapshotTable:
         )
 
     def latest(self) -> Commit | None:
-        """The last committed version, or None for a table never written."""
+        """The last committed version, or None for a table never written.
+
+        The log is read once per table object and then followed through this object's
+        own commits (one writer per table, as for a streaming sink).
+        """
+        if self._head is not None:
+            return self._head
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*.json")
             row = log.orderBy(F.col("version").desc()).first()
@@ -65,7 +72,8 @@ class SnapshotTable:
             return None
         if row is None:
             return None
-        return Commit(row["version"], row["batch_id"], dict(row["parts"] or {}))
+        self._head = Commit(row["version"], row["batch_id"], dict(row["parts"] or {}))
+        return self._head
 
     def commit_at(self, version: int) -> Commit | None:
         """The commit of ``version``, or None if it was never committed."""
@@ -107,4 +115,5 @@ class SnapshotTable:
         version = (base.version + 1) if base else 0
         record = self.spark.createDataFrame([(version, batch_id, parts)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:012d}")
-        return Commit(version, batch_id, parts)
+        self._head = Commit(version, batch_id, parts)
+        return self._head
