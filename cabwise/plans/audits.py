@@ -54,21 +54,11 @@ def validate_trips(trips: DataFrame, cities: DataFrame, calendar: DataFrame) ->
     known_cities = cities.select("city_id").distinct().withColumn("_city", F.lit(True))
     known_days = calendar.select("date").distinct().withColumn("_day", F.lit(True))
     flagged = per_key.join(known_cities, "city_id", "left").join(known_days, "date", "left")
+    row_rules = [c for c in per_key.columns if c not in ("city_id", "date", "rows")]
     row_counts = flagged.agg(
-        *[F.sum(c).alias(c) for c in ("trip_id_null",)],
+        *[F.sum(c).alias(c) for c in row_rules],
         F.sum(F.when(F.col("_city").isNull(), F.col("rows")).otherwise(0)).alias("city_unknown"),
         F.sum(F.when(F.col("_day").isNull(), F.col("rows")).otherwise(0)).alias("date_outside_calendar"),
-        *[
-            F.sum(c).alias(c)
-            for c in (
-                "passenger_type_invalid",
-                "fare_missing",
-                "fare_negative",
-                "distance_missing",
-                "distance_not_positive",
-                "rating_out_of_range",
-            )
-        ],
     )
     copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
     per_trip = copies.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.sum("n").alias("n"))

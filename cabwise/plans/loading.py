@@ -98,6 +98,42 @@ def csv_rating_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_export(spark, TripTables(spark, source_dir).raw_target_files, schemas.RATING_TARGETS_SPEC)
 
 
+def _export_sql(spec: schemas.TableSpec) -> str:
+    """Reference SQL of a CSV export load: well-formed data lines, typed."""
+    fields = spec.schema.fields
+    checks, typed = [f"len(f) = {len(fields)}"], []
+    for i, field in enumerate(fields, start=1):
+        raw = f"nullif(f[{i}], '')"
+        kind = field.dataType.simpleString()
+        if kind == "date":
+            ok = f"(regexp_full_match({raw}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND TRY_CAST({raw} AS DATE) IS NOT NULL)"
+            value = f"TRY_CAST({raw} AS DATE)"
+        elif kind == "int":
+            ok = f"(regexp_full_match({raw}, '[+-]?\\d+') AND TRY_CAST({raw} AS INTEGER) IS NOT NULL)"
+            value = f"TRY_CAST({raw} AS INTEGER)"
+        elif kind.startswith("decimal"):
+            ok = (
+                f"(regexp_full_match({raw}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') "
+                f"AND TRY_CAST({raw} AS {kind.upper()}) = TRY_CAST({raw} AS DECIMAL(38,18)))"
+            )
+            value = f"TRY_CAST({raw} AS {kind.upper()})"
+        else:
+            ok, value = "TRUE", raw
+        checks.append(f"({raw} IS NULL OR coalesce({ok}, FALSE))")
+        typed.append(f"{value} AS {field.name}")
+    return f"""
+WITH l AS (SELECT line_no, line FROM raw_target_files WHERE file_name = '{export_file(spec)}'),
+d AS (SELECT line_no, string_split(line, ',') AS f FROM l
+      WHERE line_no > (SELECT min(line_no) FROM l) AND line <> '')
+SELECT {", ".join(typed)} FROM d WHERE {" AND ".join(checks)}
+"""
+
+
+CSV_TRIP_TARGETS_SQL = _export_sql(schemas.TRIP_TARGETS_SPEC)
+CSV_NEW_PASSENGER_TARGETS_SQL = _export_sql(schemas.NEW_PASSENGER_TARGETS_SPEC)
+CSV_RATING_TARGETS_SQL = _export_sql(schemas.RATING_TARGETS_SPEC)
+
+
 # --- targets_export_reconcile --------------------------------------------------------
 
 
@@ -132,6 +168,24 @@ def targets_export_reconcile(dump: DataFrame, export: DataFrame) -> DataFrame:
     ).orderBy("month", "city_id")
 
 
+TARGETS_EXPORT_RECONCILE_SQL = f"""
+WITH dump AS (SELECT * FROM target_trips_monthly),
+csv AS ({CSV_TRIP_TARGETS_SQL}),
+a AS (SELECT month, city_id, count(*) AS n, CASE WHEN count(*) = 1 THEN max(total_target_trips) END AS v
+      FROM dump GROUP BY month, city_id),
+b AS (SELECT month, city_id, count(*) AS n, CASE WHEN count(*) = 1 THEN max(total_target_trips) END AS v
+      FROM csv GROUP BY month, city_id)
+SELECT coalesce(a.month, b.month) AS month, coalesce(a.city_id, b.city_id) AS city_id,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS dump_rows, CAST(coalesce(b.n, 0) AS BIGINT) AS csv_rows,
+       a.v AS dump_target, b.v AS csv_target,
+       CASE WHEN b.n IS NULL THEN 'only_dump' WHEN a.n IS NULL THEN 'only_csv'
+            WHEN a.n > 1 OR b.n > 1 THEN 'repeated'
+            WHEN a.v IS DISTINCT FROM b.v THEN 'differs' ELSE 'match' END AS status
+FROM a FULL OUTER JOIN b ON a.month = b.month AND a.city_id = b.city_id
+ORDER BY month, city_id
+"""
+
+
 def targets_export_reconcile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = TripTables(spark, source_dir).raw_target_files
     spec = schemas.TRIP_TARGETS_SPEC
