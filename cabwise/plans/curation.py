@@ -30,7 +30,7 @@ from cabwise.operators.curation import (
 )
 from cabwise.operators.facts import month_of, rollup, stored, trip_facts, MEASURE_TYPES, MEASURES
 from cabwise.plans.reports import monthly_target_scorecard, scorecard_sql
-from cabwise.sources.catalog import replace_table
+from cabwise.sources.catalog import ensure_namespace, replace_table, table_name
 from cabwise.sources.snapshots import Commit, SnapshotTable
 from cabwise.sources.tables import TripTables
 
@@ -49,20 +49,29 @@ FACTS_SCHEMA = T.StructType(
 
 
 def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, calendar: DataFrame) -> tuple[str, str]:
-    """Curate all records; write the clean table and the quarantine; log the counts.
+    """Curate all records in one pass and publish the clean table and the quarantine.
 
-    The classified records are written once (the only pass over the raw trips that
-    shuffles); both tables are then filters of that written result.
+    The classified records are written once, partitioned by rejection reason (valid
+    trips land in the null-reason partition).  ``trips.trips_curated`` and
+    ``trips.trips_quarantine`` are views that select their partitions, so neither copies
+    data and each read prunes to its own folders.  Logs the counts read, kept and
+    quarantined.  Returns the two view names.
     """
-    versions = replace_table(curate(trips, cities, calendar), TRIPS_NAMESPACE, "trip_versions")
-    classified = spark.table(versions)
-    clean = replace_table(curated_trips(classified), TRIPS_NAMESPACE, "trips_curated")
-    rejected = replace_table(quarantined_trips(classified), TRIPS_NAMESPACE, "trips_quarantine")
+    classified = curate(trips, cities, calendar)
+    ensure_namespace(spark, TRIPS_NAMESPACE)
+    versions = table_name(TRIPS_NAMESPACE, "trip_versions")
+    classified.write.mode("overwrite").format("parquet").partitionBy("reason").saveAsTable(versions)
+    columns = ", ".join(f"`{c}`" for c in TRIP_COLUMNS)
+    clean, rejected = table_name(TRIPS_NAMESPACE, "trips_curated"), table_name(TRIPS_NAMESPACE, "trips_quarantine")
+    spark.sql(f"CREATE OR REPLACE VIEW {clean} AS SELECT {columns} FROM {versions} WHERE reason IS NULL")
+    spark.sql(f"CREATE OR REPLACE VIEW {rejected} AS SELECT {columns}, reason FROM {versions} WHERE reason IS NOT NULL")
+    kept = spark.table(versions).groupBy(F.col("reason").isNull().alias("valid")).count().collect()
+    counts = {r["valid"]: r["count"] for r in kept}
     log.info(
         "curation: %d records read, %d trips kept, %d records quarantined",
         trips.count(),
-        spark.table(clean).count(),
-        spark.table(rejected).count(),
+        counts.get(True, 0),
+        counts.get(False, 0),
     )
     return clean, rejected
 
