@@ -66,9 +66,26 @@ def dump_rating_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return restore_from_dump(spark, raw, schemas.RATING_TARGETS_SPEC)
 
 
-DUMP_TRIP_TARGETS_SQL = "SELECT * FROM target_trips_monthly"
-DUMP_NEW_PASSENGER_TARGETS_SQL = "SELECT * FROM target_new_passengers_monthly"
-DUMP_RATING_TARGETS_SQL = "SELECT * FROM target_passenger_rating"
+def _dump_sql(spec: schemas.TableSpec) -> str:
+    """Reference SQL of a dump restore: every value tuple of the table's INSERT lines, typed."""
+    prefix = f"INSERT INTO `{schemas.DUMP_TABLE_NAMES[spec.name]}` VALUES"
+    typed = []
+    for i, field in enumerate(spec.schema.fields, start=1):
+        raw = f"trim(f[{i}])"
+        value = f"CASE WHEN {raw} = 'NULL' THEN NULL WHEN {raw} LIKE '''%''' THEN {raw}[2:-2] ELSE {raw} END"
+        typed.append(f"CAST({value} AS {field.dataType.simpleString().upper()}) AS {field.name}")
+    return f"""
+WITH t AS (SELECT unnest(regexp_extract_all(line[{len(prefix) + 1}:], '\\(([^()]*)\\)', 1)) AS tuple
+           FROM raw_target_files
+           WHERE file_name = '{DUMP_FILE}' AND starts_with(line, '{prefix}')),
+d AS (SELECT string_split(tuple, ',') AS f FROM t)
+SELECT {", ".join(typed)} FROM d
+"""
+
+
+DUMP_TRIP_TARGETS_SQL = _dump_sql(schemas.TRIP_TARGETS_SPEC)
+DUMP_NEW_PASSENGER_TARGETS_SQL = _dump_sql(schemas.NEW_PASSENGER_TARGETS_SPEC)
+DUMP_RATING_TARGETS_SQL = _dump_sql(schemas.RATING_TARGETS_SPEC)
 
 
 # --- CSV exports ---------------------------------------------------------------------
@@ -169,7 +186,7 @@ def targets_export_reconcile(dump: DataFrame, export: DataFrame) -> DataFrame:
 
 
 TARGETS_EXPORT_RECONCILE_SQL = f"""
-WITH dump AS (SELECT * FROM target_trips_monthly),
+WITH dump AS ({DUMP_TRIP_TARGETS_SQL}),
 csv AS ({CSV_TRIP_TARGETS_SQL}),
 a AS (SELECT month, city_id, count(*) AS n, CASE WHEN count(*) = 1 THEN max(total_target_trips) END AS v
       FROM dump GROUP BY month, city_id),
