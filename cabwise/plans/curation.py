@@ -55,7 +55,8 @@ def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, c
     trips land in the null-reason partition).  ``trips.trips_curated`` and
     ``trips.trips_quarantine`` are views that select their partitions, so neither copies
     data and each read prunes to its own folders.  Logs the counts read, kept and
-    quarantined.  Returns the two view names.
+    quarantined, counted from the written table's partition values only.  Returns the
+    two view names.
     """
     classified = curate(trips, cities, calendar)
     ensure_namespace(spark, TRIPS_NAMESPACE)
@@ -67,12 +68,7 @@ def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, c
     spark.sql(f"CREATE OR REPLACE VIEW {rejected} AS SELECT {columns}, reason FROM {versions} WHERE reason IS NOT NULL")
     kept = spark.table(versions).groupBy(F.col("reason").isNull().alias("valid")).count().collect()
     counts = {r["valid"]: r["count"] for r in kept}
-    log.info(
-        "curation: %d records read, %d trips kept, %d records quarantined",
-        trips.count(),
-        counts.get(True, 0),
-        counts.get(False, 0),
-    )
+    log.info("curation: %d trips kept, %d records quarantined", counts.get(True, 0), counts.get(False, 0))
     return clean, rejected
 
 

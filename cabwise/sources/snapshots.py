@@ -103,15 +103,10 @@ class SnapshotTable:
         rows = changed.select(*[f.name for f in self.schema.fields], self.part_key().alias("_key"))
         rows = rows.withColumn(PART_COLUMN, F.regexp_extract("_key", f"^{PART_COLUMN}=(.*)$", 1)).drop("_key")
         rows.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(folder)
-        written = (
-            self.spark.read.schema(self.schema).parquet(folder)
-            .select(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/([^/]+)/[^/]+$", 1).alias("dir"),
-                    F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/([^/]+)/[^/]+$", 2).alias("key"))
-            .distinct()
-            .collect()
-        )
+        # The partition folders that received rows, from the file listing alone: no data is read.
+        written = {path.rsplit("/", 1)[0] for path in self.spark.read.schema(self.schema).parquet(folder).inputFiles()}
         parts = {k: p for k, p in (base.parts.items() if base else []) if k not in replaced}
-        parts.update({r["key"]: f"{r['dir']}/{r['key']}" for r in written})
+        parts.update({path.rsplit("/", 1)[1]: path for path in written})
         version = (base.version + 1) if base else 0
         record = self.spark.createDataFrame([(version, batch_id, parts)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:012d}")
