@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.exact import percent_r2
@@ -16,6 +16,18 @@ def grand_total(df: DataFrame, column: str, alias: str) -> DataFrame:
     return F.broadcast(df.agg(F.sum(column).alias(alias)))
 
 
+def with_group_totals(df: DataFrame, keys: Sequence[str], totals: dict[str, str]) -> DataFrame:
+    """Add, for each ``column: alias`` of ``totals``, the sum of ``column`` over the rows
+    that share ``keys`` (over all rows when ``keys`` is empty).
+
+    Meant for frames that are already aggregated: the totals come from the same rows
+    the report goes on to use, so the source is read once.  With no keys every row goes
+    to one task, so ``df`` must be bounded by a dimension (for example one row per city).
+    """
+    window = Window.partitionBy(*keys)
+    return df.select("*", *[F.sum(c).over(window).alias(a) for c, a in totals.items()])
+
+
 def with_share_of_total(
     df: DataFrame, value: str, total_frame: DataFrame, total: str, share: str
 ) -> DataFrame:
