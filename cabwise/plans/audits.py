@@ -60,13 +60,17 @@ def validate_trips(trips: DataFrame, cities: DataFrame, calendar: DataFrame) ->
         F.sum(F.when(F.col("_city").isNull(), F.col("rows")).otherwise(0)).alias("city_unknown"),
         F.sum(F.when(F.col("_day").isNull(), F.col("rows")).otherwise(0)).alias("date_outside_calendar"),
     )
+    # Identical rows collapse map-side; one chain of aggregates over them gives both
+    # repeat counts (id-less rows form one group of their own and count only as copies).
     copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_trip = copies.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.sum("n").alias("n"))
-    repeated_ids = per_trip.agg(
-        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("trip_id_repeated")
+    per_trip = copies.groupBy("trip_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("copies"))
+    repeats = per_trip.agg(
+        F.sum(F.when(F.col("trip_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias(
+            "trip_id_repeated"
+        ),
+        F.sum("copies").alias("exact_repeat"),
     )
-    exact = copies.agg(F.sum(F.col("n") - 1).alias("exact_repeat"))
-    counts = row_counts.crossJoin(repeated_ids).crossJoin(exact)
+    counts = row_counts.crossJoin(repeats)
     order = [
         "trip_id_null",
         "trip_id_repeated",
