@@ -124,14 +124,26 @@ SELECT rule, CAST(v AS BIGINT) AS violations FROM counts ORDER BY o
 
 
 def trip_orphans(trips: DataFrame, cities: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Trip rows the reports drop: unknown city codes, and trip months outside the calendar."""
-    per_city = trips.groupBy("city_id").agg(F.count(F.lit(1)).alias("trip_rows"))
-    unknown = per_city.join(cities.select("city_id").distinct(), "city_id", "left_anti").select(
-        F.lit("unknown_city").alias("reason"), F.col("city_id").alias("value"), "trip_rows"
+    """Trip rows the reports drop: unknown city codes, and trip months outside the calendar.
+
+    Trips are counted once per city code and day (partial counts combine map-side);
+    both checks then read that small aggregate.
+    """
+    per_key = trips.groupBy("city_id", "date").agg(F.count(F.lit(1)).alias("trip_rows"))
+    per_city = per_key.groupBy("city_id").agg(F.sum("trip_rows").alias("trip_rows"))
+    # Left joins with a found flag, not anti joins: Spark would push an anti join below
+    # the aggregates and so compute the shared per-key counts twice.
+    known_cities = cities.select("city_id").distinct().withColumn("_found", F.lit(True))
+    unknown = (
+        per_city.join(known_cities, "city_id", "left")
+        .where(F.col("_found").isNull())
+        .select(F.lit("unknown_city").alias("reason"), F.col("city_id").alias("value"), "trip_rows")
     )
-    per_day = trips.groupBy("date").agg(F.count(F.lit(1)).alias("trip_rows"))
+    per_day = per_key.groupBy("date").agg(F.sum("trip_rows").alias("trip_rows"))
+    known_days = calendar.select("date").distinct().withColumn("_found", F.lit(True))
     outside = (
-        per_day.join(calendar.select("date").distinct(), "date", "left_anti")
+        per_day.join(known_days, "date", "left")
+        .where(F.col("_found").isNull())
         .groupBy(F.date_format("date", "yyyy-MM").alias("value"))
         .agg(F.sum("trip_rows").alias("trip_rows"))
         .select(F.lit("outside_calendar").alias("reason"), "value", "trip_rows")
