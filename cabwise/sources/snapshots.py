@@ -66,10 +66,15 @@ class SnapshotTable:
         if self._head is not None:
             return self._head
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*.json")
-            row = log.orderBy(F.col("version").desc()).first()
+            # Commit folders are named by zero-padded version: the listing alone finds
+            # the newest, and only that one record is read.
+            files = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*.json").inputFiles()
         except AnalysisException:
             return None
+        if not files:
+            return None
+        newest = max(files, key=lambda path: path.rsplit("/", 2)[-2])
+        row = self.spark.read.schema(COMMIT_SCHEMA).json(newest).first()
         if row is None:
             return None
         self._head = Commit(row["version"], row["batch_id"], dict(row["parts"] or {}))
