@@ -8,7 +8,7 @@ does not convert exactly is an error (dump) or sends its line to quarantine (CSV
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,16 +30,25 @@ DECIMAL_FORM = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``(file_name, line_no, line)`` with 1-based line numbers per file.
 
-    Each file is read whole by one task, which suits dumps and exports of target tables;
-    very large files should be split upstream.
+    Files are read line by line in splits, so a large file is spread over many tasks.
+    A task reads each of its splits in one go, so the lines of one split carry
+    consecutive ids; a line's number is its place within its split plus the count of
+    lines in the earlier splits of the same file, taken from one small row per split.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("file_name", F.posexplode(F.split("value", "\r?\n", -1)).alias("pos", "line"))
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    ).select(*[f.name for f in RAW_LINES.fields])
+    splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["file_name", "_block"])
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
+    return numbered.select("file_name", line_no.alias("line_no"), "line").select(*[f.name for f in RAW_LINES.fields])
 
 
 def _convert(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:

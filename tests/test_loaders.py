@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cabwise import schemas
-from cabwise.sources.text_exports import delimited_rows, dump_rows
+from cabwise.sources.text_exports import delimited_rows, dump_rows, read_lines
 from tests.builders import day
 
 # A made-up dump: comments, settings, two tables, a NULL value and a quoted comma.
@@ -74,3 +74,29 @@ def test_csv_decimal_must_be_exact(spark):
     rows, quarantine = delimited_rows(_lines(spark, lines, "r.csv"), schemas.RATING_TARGETS)
     assert [tuple(r) for r in rows.collect()] == [("AA01", Decimal("7.50")), ("CC01", None)]
     assert [r["line_no"] for r in quarantine.collect()] == [3]
+
+
+def test_read_lines_numbers_lines_across_many_splits(spark, tmp_path):
+    # Made-up text files: blank lines, Windows line ends, a long line crossing split
+    # boundaries, and a file that ends without a newline.
+    texts = {
+        "a.sql": "".join(f"line {i}{' x' * (i % 13)}\n" for i in range(1, 400)) + "\n\nlast\n",
+        "b.csv": "month,city_id,total_target_trips\r\n" + "2024-01-01,AA01,5\r\n" * 50 + ("y" * 700) + "\nend",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        rows = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    got = sorted((r["file_name"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in rows)
+    expected = sorted(
+        (name, i, line.rstrip("\r"))
+        for name, text in texts.items()
+        for i, line in enumerate(text.split("\n")[:-1] if text.endswith("\n") else text.split("\n"), start=1)
+    )
+    assert got == expected
