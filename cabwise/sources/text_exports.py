@@ -8,6 +8,8 @@ does not convert exactly is an error (dump) or sends its line to quarantine (CSV
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,18 +27,25 @@ STRICT_FORMS = {
     "bigint": r"^[+-]?\d+$",
 }
 DECIMAL_FORM = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# The scheme and host of a file URI (``file:``, ``s3a://bucket``), dropped to compare paths.
+SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(file_name, line_no, line)`` with 1-based line numbers per file.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files under ``folder`` (subfolders included) as ``(file_name, line_no,
+    line)``, with ``file_name`` relative to ``folder`` (for example
+    ``targets/monthly_target_trips.csv``) and 1-based line numbers per file.
 
     Files are read line by line in splits, so a large file is spread over many tasks.
     A task reads each of its splits in one go, so the lines of one split carry
     consecutive ids; a line's number is its place within its split plus the count of
     lines in the earlier splits of the same file, taken from one small row per split.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    prefix = re.sub(SCHEME_AND_HOST, "", folder).rstrip("/") + "/"
+    path = F.regexp_replace(F.col("_metadata.file_path"), SCHEME_AND_HOST, "")
+    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        relative.alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cabwise import schemas
+from cabwise.plans import loading
 from cabwise.sources.text_exports import delimited_rows, dump_rows, read_lines
 from tests.builders import day
 
@@ -93,10 +94,27 @@ def test_read_lines_numbers_lines_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
-    got = sorted((r["file_name"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in rows)
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
     expected = sorted(
         (name, i, line.rstrip("\r"))
         for name, text in texts.items()
         for i, line in enumerate(text.split("\n")[:-1] if text.endswith("\n") else text.split("\n"), start=1)
     )
     assert got == expected
+
+
+def test_loaders_read_export_files_from_a_folder(spark, tmp_path):
+    # The made-up dump sits at the top of the folder and a made-up CSV export in a
+    # subfolder, as an export job leaves them.
+    (tmp_path / "planning_backup.sql").write_text("\n".join(DUMP) + "\n")
+    (tmp_path / "targets").mkdir()
+    (tmp_path / "targets" / "monthly_target_trips.csv").write_text(
+        "month,city_id,total_target_trips\n2024-01-01,AA01,10\n2024-13-01,KV01,abc\n\n"
+    )
+    lines = read_lines(spark, str(tmp_path))
+    names = {r["file_name"] for r in lines.select("file_name").distinct().collect()}
+    assert names == {"planning_backup.sql", "targets/monthly_target_trips.csv"}
+    restored = loading.restore_from_dump(spark, lines, schemas.RATING_TARGETS_SPEC)
+    assert sorted(tuple(r) for r in restored.collect()) == [("AA01", Decimal("7.50")), ("BB01", None)]
+    exported = loading.load_export(spark, lines, schemas.TRIP_TARGETS_SPEC)
+    assert [tuple(r) for r in exported.collect()] == [(day("2024-01-01"), "AA01", 10)]
