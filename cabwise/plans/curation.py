@@ -54,9 +54,8 @@ def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, c
     The classified records are written once, partitioned by rejection reason (valid
     trips land in the null-reason partition).  ``trips.trips_curated`` and
     ``trips.trips_quarantine`` are views that select their partitions, so neither copies
-    data and each read prunes to its own folders.  Logs the counts read, kept and
-    quarantined, counted from the written table's partition values only.  Returns the
-    two view names.
+    data and each read prunes to its own folders.  Logs the counts kept and quarantined,
+    taken from the written table's partition values only.  Returns the two view names.
     """
     classified = curate(trips, cities, calendar)
     ensure_namespace(spark, TRIPS_NAMESPACE)
