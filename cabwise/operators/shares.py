@@ -10,29 +10,32 @@ from pyspark.sql import functions as F
 from cabwise.functions.exact import percent_r2
 
 
-def grand_total(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """A one-row frame with the sum of ``column``; a global aggregate has exactly one row,
-    so broadcasting it is bounded by construction."""
-    return F.broadcast(df.agg(F.sum(column).alias(alias)))
+def grand_total(df: DataFrame, column: str) -> Column:
+    """The sum of ``column`` over all of ``df``, as a scalar subquery.
+
+    Spark runs the one-row aggregate once and hands its value to every row of the outer
+    query, with no join.  When ``df`` is also what the outer query reads, the two plans
+    share their exchanges, so the source is read once.
+    """
+    return df.agg(F.sum(column)).scalar()
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], totals: dict[str, str]) -> DataFrame:
     """Add, for each ``column: alias`` of ``totals``, the sum of ``column`` over the rows
-    that share ``keys`` (over all rows when ``keys`` is empty).
+    that share ``keys``.
 
     Meant for frames that are already aggregated: the totals come from the same rows
-    the report goes on to use, so the source is read once.  With no keys every row goes
-    to one task, so ``df`` must be bounded by a dimension (for example one row per city).
+    the report goes on to use, so the source is read once.  Each key group is one
+    window partition, so the rows per key must be bounded (for example days per city).
     """
     window = Window.partitionBy(*keys)
     return df.select("*", *[F.sum(c).over(window).alias(a) for c, a in totals.items()])
 
 
-def with_share_of_total(
-    df: DataFrame, value: str, total_frame: DataFrame, total: str, share: str
-) -> DataFrame:
-    """Add ``share = r2(value * 100 / total)`` where ``total_frame`` holds one row."""
-    return df.crossJoin(total_frame).withColumn(share, percent_r2(value, total)).drop(total)
+def with_share_of_total(df: DataFrame, value: str, total: Column, share: str) -> DataFrame:
+    """Add ``share = r2(value * 100 / total)``; ``total`` is a scalar such as
+    ``grand_total(...)``."""
+    return df.withColumn("_total", total).withColumn(share, percent_r2(value, "_total")).drop("_total")
 
 
 def percent_pivot(

@@ -70,7 +70,13 @@ def validate_trips(trips: DataFrame, cities: DataFrame, calendar: DataFrame) ->
         ),
         F.sum("copies").alias("exact_repeat"),
     )
-    counts = row_counts.crossJoin(repeats)
+    # Both counts come back as one struct from a scalar subquery (a one-row aggregate).
+    repeat_counts = repeats.select(F.struct("trip_id_repeated", "exact_repeat")).scalar()
+    counts = row_counts.select(
+        "*",
+        repeat_counts.getField("trip_id_repeated").alias("trip_id_repeated"),
+        repeat_counts.getField("exact_repeat").alias("exact_repeat"),
+    )
     order = [
         "trip_id_null",
         "trip_id_repeated",
@@ -481,12 +487,12 @@ def validate_calendar(calendar: DataFrame) -> DataFrame:
         broken("day_type", expected_type).alias("day_type"),
         (F.coalesce(F.datediff(F.max(d), F.min(d)) + 1, F.lit(0)) - F.count_distinct(d)).alias("missing_day"),
     )
-    repeated = key_violations(calendar, ["date"]).withColumnRenamed("violations", "date_repeated")
+    repeated = key_violations(calendar, ["date"]).select("violations").scalar()
     order = ["date_repeated", "start_of_month", "month_name", "day_type", "missing_day"]
     stacked = F.explode(
         F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violations")) for r in order])
     )
-    return repeated.crossJoin(row_rules).select(stacked.alias("s")).select("s.rule", "s.violations")
+    return row_rules.withColumn("date_repeated", repeated).select(stacked.alias("s")).select("s.rule", "s.violations")
 
 
 def validate_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,11 +54,11 @@ def test_group_totals_of_an_empty_frame_are_empty(spark):
 
 def test_share_of_total_matches_exact_percentages(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).where(F.col("trips").isNotNull())
-    total = grand_total(df, "trips", "_all")
-    got = {
-        (r["city_id"], r["trips"]): r["share"]
-        for r in with_share_of_total(df, "trips", total, "_all", "share").collect()
-    }
+    total = grand_total(df, "trips")
+    shared = with_share_of_total(df, "trips", total, "share")
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    got = {(r["city_id"], r["trips"]): r["share"] for r in shared.collect()}
     whole = sum(r[1] for r in ROWS if r[1] is not None)
     for (city, trips), share in got.items():
         exact = trips * 100 / whole
