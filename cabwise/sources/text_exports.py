@@ -42,7 +42,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines in the earlier splits of the same file, taken from one small row per split.
     """
     prefix = re.sub(SCHEME_AND_HOST, "", folder).rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), SCHEME_AND_HOST, "")
+    # File paths come URL-encoded; decode them (keeping a literal "+") to compare names.
+    encoded = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), SCHEME_AND_HOST, ""), r"\+", "%2B")
+    path = F.url_decode(encoded)
     relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
     raw = spark.read.option("recursiveFileLookup", "true").text(folder).select(
         relative.alias("file_name"),

@@ -81,16 +81,18 @@ def test_read_lines_numbers_lines_across_many_splits(spark, tmp_path):
     # Made-up text files: blank lines, Windows line ends, a long line crossing split
     # boundaries, and a file that ends without a newline.
     texts = {
-        "a.sql": "".join(f"line {i}{' x' * (i % 13)}\n" for i in range(1, 400)) + "\n\nlast\n",
-        "b.csv": "month,city_id,total_target_trips\r\n" + "2024-01-01,AA01,5\r\n" * 50 + ("y" * 700) + "\nend",
+        "a b.sql": "".join(f"line {i}{' x' * (i % 13)}\n" for i in range(1, 400)) + "\n\nlast\n",
+        "c+d.csv": "month,city_id,total_target_trips\r\n" + "2024-01-01,AA01,5\r\n" * 50 + ("y" * 700) + "\nend",
     }
+    folder = tmp_path / "with space"
+    folder.mkdir()
     for name, text in texts.items():
-        (tmp_path / name).write_text(text, newline="")
+        (folder / name).write_text(text, newline="")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
-        rows = read_lines(spark, str(tmp_path)).collect()
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 4
+        rows = read_lines(spark, str(folder)).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
