@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from cabwise.llm.tokens import PieceEncoder
 
 #: Characters in a new leaf, unless one word is longer.
-LEAF_CHARS = 512
+LEAF_CHARS = 128
 #: Where a text may be cut: after a character that isn't white space, before a blank or line break.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
