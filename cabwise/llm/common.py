@@ -35,5 +35,5 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     executor never repeats the work behind them and row ids drawn before stay the same.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
