@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cabwise.llm.common import read_documents, staged, words_of
 from cabwise.llm.components import components
@@ -114,7 +115,7 @@ def _runs(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with its group of near duplicates.
 
-    Returns doc_id, text_key, class_id (smallest doc_id among all texts linked to it,
+    Returns doc_id, text_key, group_key (the same for all texts of a group), class_id (smallest doc_id among all texts linked to it,
     directly or through others) and n_links (other rows at or above the threshold, exact
     copies included). Texts are compared by their words alone; null, empty and wordless
     texts are copies of each other. Repeated rows are returned as often as they occur.
@@ -231,12 +232,40 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     known = texts.select("text_key", "first_id", "copies").join(links, "text_key", "left").join(classes, "text_key", "left").where("copies > 1 or links > 0")
     known = known.withColumn("component", F.coalesce("component", "text_key"))
     class_ids = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    known = known.join(class_ids, "component").select("text_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = known.join(class_ids, "component").select("text_key", F.col("component").alias("group_key"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "text_key").join(staged(known, "classes"), "text_key", "left").select(
-        "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+        "doc_id", "text_key", F.coalesce("group_key", "text_key").alias("group_key"), F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row of each group of near duplicates.
+
+    The row with the smallest doc_id stays; of repeated rows, one does. Rows without near
+    duplicates stay untouched.
+    """
+    linked = similar_texts(docs).where("n_links > 0").groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    first = linked.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    marks = staged(
+        linked.join(first, "group_key").select(F.col("doc_id").alias("_marked_id"), F.col("text_key").alias("_marked_key"), stays.alias("_stays"), "rows")
+        .where("not _stays or rows > 1").drop("rows"), "near-duplicate-marks",
+    )
+    if marks.count() <= BROADCAST_ROWS:
+        marks = F.broadcast(marks)
+    at = docs.columns.index("text")
+
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            keys = [text_key(words_of(t)) for t in b.column(at).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(keys, pa.binary())], [*b.schema.names, "_text_key"])
+
+    keyed = docs.mapInArrow(add_key, StructType([*docs.schema.fields, StructField("_text_key", BinaryType())]))
+    marked = keyed.join(marks, keyed["doc_id"].eqNullSafe(F.col("_marked_id")) & (F.col("_text_key") == F.col("_marked_key")), "left")
+    once = marked.where("_stays").dropDuplicates(["_marked_id", "_marked_key"])
+    return marked.where("_stays is null").unionByName(once).select(*docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
-    return similar_texts(read_documents(spark, source_dir)).drop("text_key")
+    return similar_texts(read_documents(spark, source_dir)).drop("text_key", "group_key")
