@@ -89,14 +89,6 @@ def gap_percent_r2(actual: Column | str, target: Column | str) -> Column:
     return percent_r2(actual.cast("decimal(38,2)") - target.cast("decimal(38,2)"), target)
 
 
-def mean_r2(total: Column | str, count: Column | str) -> Column:
-    """Mean from an exact sum and a count of the values summed (null when the count is 0)."""
-    return ratio_r2(total, count)
-
-
-def as_double(x: Column | str) -> Column:
-    """Present an exact decimal result as a double, the report column type."""
-    return _col(x).cast("double")
 
 
 def sql_r2(numerator: str, denominator: str) -> str:

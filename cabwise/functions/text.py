@@ -42,11 +42,6 @@ def fold(text: Column | str) -> Column:
     return F.regexp_replace(F.translate(lowered, sources, bases), r"\p{M}+", "")
 
 
-def collated(text: Column | str, collation: str = "UNICODE_CI_AI") -> Column:
-    """``text`` under a case- and accent-insensitive collation for equality and grouping."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.collate(col, collation)
-
 
 def normalised_code(code: Column | str) -> Column:
     """City codes as curated: blanks trimmed, upper-cased."""
@@ -66,4 +61,3 @@ def python_fold(text: str | None) -> str | None:
         return None
     decomposed = unicodedata.normalize("NFD", text.lower())
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-

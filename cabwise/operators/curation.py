@@ -16,7 +16,6 @@ from cabwise.schemas import TRIPS
 
 TRIP_COLUMNS = [f.name for f in TRIPS.fields]
 VALID_TYPES = ("new", "repeated")
-REASONS = ("trip_id_null", "city_unknown", "date_outside_calendar", "passenger_type_invalid")
 
 
 def normalise(trips: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def current_versions(records: DataFrame) -> DataFrame:
 
 
 def rejection_reason(cities: DataFrame, calendar: DataFrame, records: DataFrame) -> DataFrame:
-    """``records`` with ``reason``: the first rule the record fails, null when valid.
+    """``records``, all columns kept, with ``reason``: the first rule the record fails, null when valid.
 
     The dimensions are joined as small lookup sides (Spark broadcasts them when their
     size allows, and shuffles otherwise).
@@ -57,7 +56,7 @@ def rejection_reason(cities: DataFrame, calendar: DataFrame, records: DataFrame)
         .when(F.col("_known_day").isNull(), F.lit("date_outside_calendar"))
         .when(~F.coalesce(F.col("passenger_type").isin(*VALID_TYPES), F.lit(False)), F.lit("passenger_type_invalid"))
     )
-    return flagged.select(*TRIP_COLUMNS, reason.alias("reason"))
+    return flagged.select(*records.columns, reason.alias("reason"))
 
 
 def null_id_records(trips: DataFrame) -> DataFrame:
@@ -79,4 +78,4 @@ def curated_trips(classified: DataFrame) -> DataFrame:
 
 def quarantined_trips(classified: DataFrame) -> DataFrame:
     """The rejected records with their first failing rule."""
-    return classified.where(F.col("reason").isNotNull())
+    return classified.where(F.col("reason").isNotNull()).select(*TRIP_COLUMNS, "reason")

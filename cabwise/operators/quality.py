@@ -60,8 +60,3 @@ def require_clean(report: DataFrame, what: str, extra_blocking: Sequence[str] =
     ]
     if blocking:
         raise ValueError(f"{what}: constraint violations {blocking}; nothing written")
-
-
-def rule_counts(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
-    """Count rows per named boolean rule in one pass, as ``(rule, violations)``."""
-    return _rules_frame(df, [(name, F.count_if(expr)) for name, expr in rules])

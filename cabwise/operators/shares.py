@@ -51,11 +51,7 @@ def percent_pivot(
     listed category with no rows shows 0.00.  One aggregate with conditional sums, so
     the categories need no second pass and no ``pivot`` value discovery.
     """
-    total = F.sum(weight)
-    parts: list[Column] = [
-        percent_r2(F.sum(F.when(F.col(category) == c, F.col(weight)).otherwise(F.lit(0))), total)
-        .cast("double")
-        .alias(c)
-        for c in categories
-    ]
-    return df.groupBy(*keys).agg(*parts)
+    parts = [F.sum(F.when(F.col(category) == c, F.col(weight)).otherwise(F.lit(0))).alias(f"_part{i}") for i, c in enumerate(categories)]
+    sums = df.groupBy(*keys).agg(F.sum(weight).alias("_total"), *parts)
+    shares: list[Column] = [percent_r2(f"_part{i}", "_total").cast("double").alias(c) for i, c in enumerate(categories)]
+    return sums.select(*keys, *shares)

@@ -60,9 +60,10 @@ def validate_trips(trips: DataFrame, cities: DataFrame, calendar: DataFrame) ->
         F.sum(F.when(F.col("_city").isNull(), F.col("rows")).otherwise(0)).alias("city_unknown"),
         F.sum(F.when(F.col("_day").isNull(), F.col("rows")).otherwise(0)).alias("date_outside_calendar"),
     )
-    # Identical rows collapse map-side; one chain of aggregates over them gives both
-    # repeat counts (id-less rows form one group of their own and count only as copies).
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Only rows whose id is repeated or missing can be copies; those alone are compared in
+    # full (id-less rows form one group of their own and count only as copies).
+    unsure = rows_of_repeated_ids(trips).unionByName(trips.where(F.col("trip_id").isNull()))
+    copies = unsure.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
     per_trip = copies.groupBy("trip_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("copies"))
     repeats = per_trip.agg(
         F.sum(F.when(F.col("trip_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias(
@@ -237,13 +238,19 @@ TRIP_COLUMN_PROFILE_SQL = _profile_sql()
 # --- duplicate_trip_ids --------------------------------------------------------------
 
 
+def rows_of_repeated_ids(trips: DataFrame) -> DataFrame:
+    """The rows whose (non-null) trip id occurs at least twice, found from the ids alone."""
+    repeated = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trip_id")
+    return trips.join(repeated, "trip_id", "left_semi").select(*trips.columns)
+
+
 def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
     """Trip ids held by two or more rows, with row and distinct-version counts.
 
-    Identical rows are first collapsed map-side (a group of copies costs one row in the
-    shuffle however large it is); versions are the distinct rows that remain.
+    Only the rows of repeated ids are compared in full; identical ones collapse map-side,
+    and versions are the distinct rows that remain.
     """
-    versions = trips.where(F.col("trip_id").isNotNull()).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
+    versions = rows_of_repeated_ids(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("trip_id")
         .agg(
@@ -252,8 +259,6 @@ def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .where(F.col("row_count") >= 2)
-        .orderBy("trip_id")
     )
 
 
@@ -476,7 +481,7 @@ def validate_calendar(calendar: DataFrame) -> DataFrame:
     """Consistency of the calendar: repeated dates, month starts, month names, day types,
     and days missing between the first and last date."""
     d = F.col("date")
-    expected_type = F.when(F.dayofweek(d).isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    expected_type = F.when(F.dayofweek(d).isin(1, 7), F.lit("Weekend")).when(d.isNotNull(), F.lit("Weekday"))
 
     def broken(actual: str, expected: Column) -> Column:
         return F.count_if(~F.coalesce(F.col(actual) == expected, F.lit(False)))

@@ -24,7 +24,6 @@ from cabwise.operators.curation import (
     curated_trips,
     current_versions,
     normalise,
-    null_id_records,
     quarantined_trips,
     rejection_reason,
 )
@@ -37,7 +36,8 @@ from cabwise.sources.tables import TripTables
 log = logging.getLogger(__name__)
 
 TRIPS_NAMESPACE = "trips"
-STATE_SCHEMA = T.StructType(schemas.TRIPS.fields + [T.StructField("reason", T.StringType())])
+# raw_key tells apart records without a trip id that differ only before their codes are normalised.
+STATE_SCHEMA = T.StructType(schemas.TRIPS.fields + [T.StructField("raw_key", T.LongType()), T.StructField("reason", T.StringType())])
 FACT_KEYS = ["city_id", "month"]
 FACTS_SCHEMA = T.StructType(
     [T.StructField("city_id", T.StringType()), T.StructField("month", T.DateType())]
@@ -52,22 +52,23 @@ def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, c
     """Curate all records in one pass and publish the clean table and the quarantine.
 
     The classified records are written once, partitioned by rejection reason (valid
-    trips land in the null-reason partition).  ``trips.trips_curated`` and
+    trips land in the null-reason partition) and trip month.  ``trips.trips_curated`` and
     ``trips.trips_quarantine`` are views that select their partitions, so neither copies
-    data and each read prunes to its own folders.  Logs the counts kept and quarantined,
+    data and each read prunes to its own folders.  Logs the counts read, kept and quarantined, the last two
     taken from the written table's partition values only.  Returns the two view names.
     """
     classified = curate(trips, cities, calendar)
     ensure_namespace(spark, TRIPS_NAMESPACE)
     versions = table_name(TRIPS_NAMESPACE, "trip_versions")
-    classified.write.mode("overwrite").format("parquet").partitionBy("reason").saveAsTable(versions)
+    monthly = classified.withColumn("trip_month", month_of("date")).repartition("reason", "trip_month")
+    monthly.write.mode("overwrite").format("parquet").partitionBy("reason", "trip_month").saveAsTable(versions)
     columns = ", ".join(f"`{c}`" for c in TRIP_COLUMNS)
     clean, rejected = table_name(TRIPS_NAMESPACE, "trips_curated"), table_name(TRIPS_NAMESPACE, "trips_quarantine")
     spark.sql(f"CREATE OR REPLACE VIEW {clean} AS SELECT {columns} FROM {versions} WHERE reason IS NULL")
     spark.sql(f"CREATE OR REPLACE VIEW {rejected} AS SELECT {columns}, reason FROM {versions} WHERE reason IS NOT NULL")
     kept = spark.table(versions).groupBy(F.col("reason").isNull().alias("valid")).count().collect()
     counts = {r["valid"]: r["count"] for r in kept}
-    log.info("curation: %d trips kept, %d records quarantined", counts.get(True, 0), counts.get(False, 0))
+    log.info("curation: %d records read, %d trips kept, %d records quarantined", trips.count(), counts.get(True, 0), counts.get(False, 0))
     return clean, rejected
 
 
@@ -200,8 +201,19 @@ def merge_trip_batch(
     base = state.latest()
     if base is not None and batch_id is not None and base.batch_id is not None and batch_id <= base.batch_id:
         return None
-    spark = state.spark
-    incoming = current_versions(normalise(batch)).unionByName(null_id_records(batch))
+    without_id = batch.where(F.col("trip_id").isNull()).withColumn("raw_key", F.xxhash64(*TRIP_COLUMNS)).distinct()
+    none = F.lit(None).cast("long")
+    incoming = current_versions(normalise(batch)).withColumn("raw_key", none).unionByName(normalise(without_id)).persist()
+    try:
+        return _merge_current(state, incoming, cities, calendar, base, batch_id)
+    finally:
+        incoming.unpersist()
+
+
+def _merge_current(
+    state: SnapshotTable, incoming: DataFrame, cities: DataFrame, calendar: DataFrame, base: Commit | None, batch_id: int | None
+) -> Commit | None:
+    """Fold a batch's own current versions into the months that they or their earlier versions are in."""
     key = state.part_key().alias("key")
     touched = incoming.select(key)
     if base is not None:
@@ -211,9 +223,9 @@ def merge_trip_batch(
     affected = {r["key"] for r in touched.distinct().collect()}
     if not affected:
         return None
-    old = state.read(sorted(affected), commit=base).select(*TRIP_COLUMNS)
-    records = old.unionByName(incoming)
-    current = current_versions(records).unionByName(records.where(F.col("trip_id").isNull()).distinct())
+    records = state.read(sorted(affected), commit=base).select(*incoming.columns).unionByName(incoming)
+    none = F.lit(None).cast("long")
+    current = current_versions(records).withColumn("raw_key", none).unionByName(records.where(F.col("trip_id").isNull()).distinct())
     classified = rejection_reason(cities, calendar, current)
     return state.commit(classified, affected, batch_id, base)
 

@@ -8,12 +8,17 @@ the same way into the trips namespace.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise import schemas
 from cabwise.operators.quality import constraint_violations, require_clean
-from cabwise.sources.catalog import append_rows, replace_table, table_name
+from cabwise.sources.catalog import replace_table
+from cabwise.sources.snapshots import SnapshotTable
 from cabwise.sources.tables import TripTables
 from cabwise.sources.text_exports import delimited_rows, dump_rows
 
@@ -214,29 +219,32 @@ def targets_export_reconcile_job(spark: SparkSession, source_dir: str) -> DataFr
 # --- append_trip_targets -------------------------------------------------------------
 
 
-def append_new_keys(
-    spark: SparkSession, namespace: str, table: str, batch: DataFrame, key: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Append the batch rows whose key is new to ``namespace.table``; refuse the others.
+def append_new_keys(table: SnapshotTable, batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Append the batch rows whose key is new to ``table``; refuse the others.
 
-    A row is refused when its key is already in the table or occurs more than once in
-    the batch.  Existing rows are never rewritten.  Returns ``(table after the append,
-    refused rows with their reason)``; the refused rows are also stored beside the table.
+    A row is refused when part of its key is null, its key is already in the table, or
+    its key occurs more than once in the batch.  The accepted rows become one new part of
+    the table in a single commit: existing rows are not rewritten, and a stopped append
+    adds nothing.  Returns ``(table after the append, refused rows with their reason)``;
+    the refused rows are stored beside the table.
     """
-    name = table_name(namespace, table)
-    existing = spark.table(name).select(*key).distinct().withColumn("_present", F.lit(True))
+    spark, base = table.spark, table.latest()
+    existing = table.read(commit=base).select(*key).distinct().withColumn("_present", F.lit(True))
     per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_batch_rows"))
-    flagged = batch.join(per_key, key).join(existing, key, "left")
+    no_key = reduce(or_, (F.col(c).isNull() for c in key))
     reason = (
-        F.when(F.col("_present"), F.lit("key_present"))
+        F.when(no_key, F.lit("key_null"))
+        .when(F.col("_present"), F.lit("key_present"))
         .when(F.col("_batch_rows") > 1, F.lit("key_repeated_in_batch"))
     )
-    flagged = flagged.withColumn("reason", reason)
-    refused = flagged.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
-    stored_refusals = replace_table(refused, namespace, f"{table}_refused")
-    accepted = flagged.where(F.col("reason").isNull()).select(*batch.columns)
-    append_rows(accepted, namespace, table)
-    return spark.table(name), spark.table(stored_refusals)
+    flagged = batch.join(per_key, key, "left").join(existing, key, "left").select(*batch.columns, reason.alias("reason"))
+    part = uuid.uuid4().hex
+    refusals = f"{table.root}/refused/{part}"
+    flagged.where(F.col("reason").isNotNull()).write.parquet(refusals)
+    accepted = flagged.where(F.col("reason").isNull()).drop("reason")
+    SnapshotTable(spark, table.root, table.schema, F.lit(part)).commit(accepted, set(), None, base)
+    after = SnapshotTable(spark, table.root, table.schema, table.partition)
+    return after.read(), spark.read.schema(flagged.schema).parquet(refusals)
 
 
 # --- dimensions ----------------------------------------------------------------------

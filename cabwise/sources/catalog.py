@@ -1,4 +1,4 @@
-"""Catalog sinks: namespaces and typed tables that replace or append.
+"""Catalog sinks: namespaces and typed tables that are replaced as a whole.
 
 A namespace is created on first use under the session's shared folder.  Its location
 is scoped to the Spark application, so a fresh session never collides with files a
@@ -30,15 +30,3 @@ def replace_table(df: DataFrame, namespace: str, table: str) -> str:
     name = table_name(namespace, table)
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return name
-
-
-def append_rows(df: DataFrame, namespace: str, table: str) -> str:
-    """Append ``df`` to an existing table, matching columns by name.
-
-    Rows become visible only when Spark's file commit protocol commits the job, so a
-    stopped append leaves no rows of the batch behind.
-    """
-    name = table_name(namespace, table)
-    target_columns = df.sparkSession.table(name).columns
-    df.select(*target_columns).write.insertInto(name)
-    return name

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +74,7 @@ class SnapshotTable:
             return None
         if not files:
             return None
-        newest = max(files, key=lambda path: path.rsplit("/", 2)[-2])
+        newest = unquote(max(files, key=lambda path: path.rsplit("/", 2)[-2]))
         row = self.spark.read.schema(COMMIT_SCHEMA).json(newest).first()
         if row is None:
             return None
@@ -83,7 +84,7 @@ class SnapshotTable:
     def commit_at(self, version: int) -> Commit | None:
         """The commit of ``version``, or None if it was never committed."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/{version:012d}/*.json")
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/{version:012d}-*/*.json")
             row = log.first()
         except AnalysisException:
             return None
@@ -109,11 +110,12 @@ class SnapshotTable:
         rows = rows.withColumn(PART_COLUMN, F.regexp_extract("_key", f"^{PART_COLUMN}=(.*)$", 1)).drop("_key")
         rows.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(folder)
         # The partition folders that received rows, from the file listing alone: no data is read.
-        written = {path.rsplit("/", 1)[0] for path in self.spark.read.schema(self.schema).parquet(folder).inputFiles()}
+        written = {unquote(path.rsplit("/", 1)[0]) for path in self.spark.read.schema(self.schema).parquet(folder).inputFiles()}
         parts = {k: p for k, p in (base.parts.items() if base else []) if k not in replaced}
         parts.update({path.rsplit("/", 1)[1]: path for path in written})
         version = (base.version + 1) if base else 0
         record = self.spark.createDataFrame([(version, batch_id, parts)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:012d}")
+        # A folder of its own for each attempt: what a stopped commit left behind holds no record and stands in no one's way.
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:012d}-{uuid.uuid4().hex}")
         self._head = Commit(version, batch_id, parts)
         return self._head

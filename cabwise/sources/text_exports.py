@@ -18,8 +18,8 @@ from cabwise.schemas import RAW_LINES
 
 # A parenthesised value tuple; quoted strings may hold parentheses and escaped quotes.
 TUPLE_PATTERN = r"\(((?:[^()']|'(?:[^'\\]|\\.|'')*')*)\)"
-# A comma outside single quotes.
-FIELD_SEPARATOR = r",(?=(?:[^']*'[^']*')*[^']*$)"
+# One field with the blanks around it: a quoted string (quotes inside doubled or escaped) or plain text.
+FIELD_PATTERN = r"(?:^|,)(\s*'(?:[^'\\]|\\.|'')*'\s*|[^',]*)"
 # Strict text forms accepted for each declared type.
 STRICT_FORMS = {
     "date": r"^\d{4}-\d{2}-\d{2}$",
@@ -82,23 +82,27 @@ def _convert(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
 def dump_rows(lines: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     """One typed row per value tuple of every ``INSERT INTO `table` VALUES`` line.
 
-    Fields split on commas outside quotes; quoted fields lose their quotes, unquoted
-    ``NULL`` is null.  A tuple with the wrong number of fields or a value that does not
-    convert fails the job (the check is a filter, so it runs whatever is selected).
+    Quoted fields lose their quotes, unquoted ``NULL`` is null.  A tuple with the wrong
+    number of fields, a value that does not convert, or any text of the line that is not
+    a tuple, a comma between tuples or the closing semicolon fails the job, so a dump
+    that was cut off never loads in part (the checks are filters, so they run whatever
+    is selected).
     """
     prefix = f"INSERT INTO `{table}` VALUES"
     inserts = lines.where(F.col("line").startswith(prefix))
     if inserts.isEmpty():
         raise ValueError(f"the dump holds no INSERT line for table {table}")
-    tuples = inserts.select(
-        "line_no",
-        F.posexplode(F.regexp_extract_all(F.substr("line", F.lit(len(prefix) + 1)), F.lit(TUPLE_PATTERN), 1)).alias(
-            "pos", "tuple"
-        ),
-    ).withColumn("fields", F.split("tuple", FIELD_SEPARATOR, -1))
-    typed_columns, checks = [], F.size("fields") == len(schema.fields)
+    values = F.substr("line", F.lit(len(prefix) + 1))
+    # With every tuple written as T, a whole line reads T,T,...,T;
+    outline = F.regexp_replace(F.regexp_replace(values, TUPLE_PATTERN, "T"), r"\s+", "")
+    broken = F.raise_error(F.concat(F.lit(f"unreadable text in dump of {table}, line "), F.col("line_no").cast("string")))
+    whole = inserts.where(F.when(F.replace(outline, F.lit("T,"), F.lit("")) == "T;", F.lit(True)).otherwise(broken.cast("boolean")))
+    tuples = whole.select(
+        "line_no", F.posexplode(F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1)).alias("pos", "tuple")
+    ).withColumn("fields", F.regexp_extract_all("tuple", F.lit(FIELD_PATTERN), 1))
+    typed_columns, checks = [], (F.size("fields") == len(schema.fields)) & (F.array_join("fields", ",") == F.col("tuple"))
     for i, field in enumerate(schema.fields):
-        raw = F.try_element_at(F.col("fields"), F.lit(i + 1))
+        raw = F.trim(F.try_element_at(F.col("fields"), F.lit(i + 1)))
         quoted = raw.rlike(r"^'.*'$")
         unquoted = raw.substr(F.lit(2), F.length(raw) - 2)
         inner = F.regexp_replace(F.regexp_replace(unquoted, "''", "'"), r"\\(.)", "$1")

@@ -156,7 +156,11 @@ def start_live_facts(
     measures = trip_stream(spark, source_path, max_files_per_trigger).groupBy(*DAY_KEYS).agg(*trip_measures())
 
     def fold(updates: DataFrame, batch_id: int) -> None:
-        upsert_day_facts(table, updates, batch_id)
+        updates = updates.persist()  # used more than once; the aggregation behind it runs once
+        try:
+            upsert_day_facts(table, updates, batch_id)
+        finally:
+            updates.unpersist()
         if publish is not None:
             publish(table.read())
 

@@ -8,7 +8,10 @@ import pytest
 
 from cabwise import schemas
 from cabwise.plans import loading
-from cabwise.sources.catalog import append_rows, replace_table
+from cabwise.sources.catalog import replace_table
+from cabwise.sources.snapshots import SnapshotTable
+from cabwise.sources.text_exports import dump_rows
+from cabwise.workspace import fresh_dir
 from tests.builders import day, monthly
 
 
@@ -29,19 +32,9 @@ def test_replace_drops_the_old_rows(spark):
     assert _rows(spark.table(name)) == [(day("2024-03-01"), "BB01", None)]
 
 
-def test_append_matches_columns_by_name(spark):
-    table = _table()
-    name = replace_table(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", 1)]), "sink_tests", table)
-    batch = monthly(spark, schemas.TRIP_TARGETS, [("2024-02-01", "AA01", 2)]).select(
-        "total_target_trips", "city_id", "month"
-    )
-    append_rows(batch, "sink_tests", table)
-    assert _rows(spark.table(name)) == [(day("2024-01-01"), "AA01", 1), (day("2024-02-01"), "AA01", 2)]
-
-
 def test_keyed_append_refuses_present_and_repeated_keys(spark):
-    table = _table()
-    replace_table(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", 1)]), "sink_tests", table)
+    table = SnapshotTable(spark, fresh_dir(spark, "a folder with blanks"), schemas.TRIP_TARGETS)
+    table.commit(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", 1)]), set(), None, None)
     batch = monthly(
         spark,
         schemas.TRIP_TARGETS,
@@ -51,21 +44,57 @@ def test_keyed_append_refuses_present_and_repeated_keys(spark):
             ("2024-03-01", "BB01", 3),  # sent twice in the batch
             ("2024-03-01", "BB01", 4),
             ("2024-03-01", "bb01", 5),  # differs in case only: a different key
+            ("2024-04-01", None, 6),  # no whole key
         ],
     )
-    after, refused = loading.append_new_keys(spark, "sink_tests", table, batch, ["month", "city_id"])
+    after, refused = loading.append_new_keys(table, batch, ["month", "city_id"])
     assert _rows(after) == [
         (day("2024-01-01"), "AA01", 1),
         (day("2024-02-01"), "AA01", 2),
         (day("2024-03-01"), "bb01", 5),
     ]
-    assert sorted((r["city_id"], r["total_target_trips"], r["reason"]) for r in refused.collect()) == [
+    assert sorted((r["city_id"] or "", r["total_target_trips"], r["reason"]) for r in refused.collect()) == [
+        ("", 6, "key_null"),
         ("AA01", 9, "key_present"),
         ("BB01", 3, "key_repeated_in_batch"),
         ("BB01", 4, "key_repeated_in_batch"),
     ]
 
 
+def test_a_stopped_append_adds_nothing(spark, monkeypatch):
+    table = SnapshotTable(spark, fresh_dir(spark, "append"), schemas.TRIP_TARGETS)
+    table.commit(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", 1)]), set(), None, None)
+    batch = monthly(spark, schemas.TRIP_TARGETS, [("2024-02-01", "AA01", 2)])
+
+    def stopped(*_args, **_kwargs):
+        raise RuntimeError("stopped before the commit record")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", stopped)  # the record is the last thing an append writes
+        with pytest.raises(RuntimeError):
+            loading.append_new_keys(table, batch, ["month", "city_id"])
+    assert _rows(SnapshotTable(spark, table.root, table.schema).read()) == [(day("2024-01-01"), "AA01", 1)]
+    after, _ = loading.append_new_keys(table, batch, ["month", "city_id"])
+    assert _rows(after) == [(day("2024-01-01"), "AA01", 1), (day("2024-02-01"), "AA01", 2)]
+
+
+DUMP = "INSERT INTO `city_target_passenger_rating` VALUES "
+
+
+# Made-up dump lines that were cut off or damaged.
+@pytest.mark.parametrize("values", ["('AA01','7.50'),('BB01','8.0", "('AA01','7.50'),('BB01,'8.00'),('CC01','9.00');", "('AA01','7.50'),;", "('AA01','7.50')"])
+def test_a_damaged_dump_fails(spark, values):
+    lines = spark.createDataFrame([("planning_backup.sql", 1, DUMP + values)], schemas.RAW_LINES)
+    with pytest.raises(Exception, match="unreadable text|unconvertible"):
+        dump_rows(lines, "city_target_passenger_rating", schemas.RATING_TARGETS_SPEC.schema).collect()
+
+
+def test_quotes_and_commas_inside_dump_values(spark):
+    lines = spark.createDataFrame([("planning_backup.sql", 1, DUMP + r"('A\'1','7.50'), ('B,''2',NULL);")], schemas.RAW_LINES)
+    rows = dump_rows(lines, "city_target_passenger_rating", schemas.RATING_TARGETS_SPEC.schema).collect()
+    assert [r[0] for r in rows] == ["A'1", "B,'2"]
+
+
 def test_a_load_that_breaks_its_key_writes_nothing(spark):
     good = ["INSERT INTO `city_target_passenger_rating` VALUES ('AA01','7.50'),('BB01','8.00');"]
     # Made-up dump text whose second INSERT repeats a key.

@@ -10,6 +10,7 @@ from cabwise.operators.curation import curate, curated_trips, quarantined_trips
 from cabwise.operators.quality import constraint_violations
 from cabwise import schemas
 from cabwise.plans import curation
+from cabwise.plans.audits import duplicate_trip_ids, validate_calendar
 from cabwise.workspace import shared_root
 from tests import builders as B
 
@@ -78,6 +79,26 @@ def test_stopped_merge_leaves_previous_version(spark):
     # A merge that wrote data but stopped before its commit: only a data folder appears.
     records.write.parquet(f"{state.root}/data/{uuid.uuid4().hex}")
     assert sorted(map(tuple, curation.state_curated(state).collect())) == before
+    # One that stopped while writing its commit record leaves a folder without the record.
+    records.limit(0).write.csv(f"{state.root}/_commits/{1:012d}-{uuid.uuid4().hex}/_temporary/0")
+    again = curation.trip_state(spark, state.root)
+    curation.merge_trip_batch(again, records, cities, calendar, 1)
+    assert again.latest().version == 1
+    assert sorted(map(tuple, curation.state_curated(again).collect())) == before
+
+
+def test_records_without_id_are_quarantined_alike_by_merge_and_full_curation(spark):
+    cities, calendar = _dims(spark)
+    one = _records(spark).limit(1).withColumn("trip_id", F.lit(None).cast("string"))
+    # the same record twice, and once with its city code written differently
+    raw = one.unionByName(one).unionByName(one.withColumn("city_id", F.concat(F.col("city_id"), F.lit(" "))))
+    state = _state(spark)
+    for batch_id in range(2):
+        curation.merge_trip_batch(state, raw, cities, calendar, batch_id)
+    merged = curation.state_quarantine(state)
+    full = quarantined_trips(curation.curate(raw, cities, calendar))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+    assert full.count() == 2
 
 
 def test_fold_facts_batches_equals_full_aggregate(spark):
@@ -100,3 +121,24 @@ def test_constraint_violations_count_every_row_of_a_repeated_key(spark):
     )
     report = {r["rule"]: r["violations"] for r in constraint_violations(targets, schemas.TRIP_TARGETS_SPEC).collect()}
     assert report == {"primary_key": 3, "not_null_month": 0, "not_null_city_id": 0, "max_length_city_id": 1}
+
+
+def test_curation_reports_counts_and_partitions_by_month(spark, caplog):
+    cities, calendar = _dims(spark)
+    records = _records(spark)
+    with caplog.at_level("INFO", logger="cabwise.plans.curation"):
+        curation.publish_curation(spark, records, cities, calendar)
+    assert f"{records.count()} records read" in caplog.text
+    parts = {r["partition"].split("/")[1] for r in spark.sql("SHOW PARTITIONS trips.trip_versions").collect()}
+    assert all(p.startswith("trip_month=") for p in parts)
+
+
+def test_a_calendar_row_without_date_breaks_every_rule(spark):
+    row = [(None, None, None, "Weekday")]
+    report = {r["rule"]: r["violations"] for r in validate_calendar(spark.createDataFrame(row, schemas.CALENDAR)).collect()}
+    assert report["day_type"] == report["month_name"] == report["start_of_month"] == 1
+
+
+def test_one_very_frequent_trip_is_counted_once_for_all_its_rows(spark):
+    rows = B.trips(spark, [{"trip_id": "T1"}] * 40 + [{"trip_id": "T1", "driver_rating": 3}, {"trip_id": "T2"}])
+    assert [tuple(r)[:3] for r in duplicate_trip_ids(rows).collect()] == [("T1", 41, 2)]
