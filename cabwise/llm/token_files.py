@@ -144,7 +144,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # one row per written part: the tokens of all parts before it
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return docs.join(parts.select("part", before.alias("before")), "part").select(
+    return docs.join(F.broadcast(parts.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids"
     )
 
