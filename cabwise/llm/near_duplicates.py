@@ -156,20 +156,20 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             if len(run) < 2:
                 continue
             keys = run["text_key"].combine_chunks()
-            if len(run) > BLOCK:  # taken together; the exact count below tells them apart
-                root = np.zeros(len(run), int)
-            else:
-                packed = np.frombuffer(b"".join(run["alike"].to_pylist()), np.uint8).reshape(len(run), -1)
-                nibbles = np.concatenate([packed >> 4, packed & 15], 1)
-                least = LEAST_ALIKE * nibbles.shape[1]
-                root = _links(np.array([(nibbles == n).sum(1) >= least for n in nibbles]))
+            packed = np.frombuffer(b"".join(run["alike"].to_pylist()), np.uint8).reshape(len(run), -1)
+            nibbles = np.concatenate([packed >> 4, packed & 15], 1)
+            least = LEAST_ALIKE * nibbles.shape[1]
+            root = _links(np.array([(nibbles == n).sum(1) >= least for n in nibbles]))
             other = np.flatnonzero(root != np.arange(len(root)))
             if len(other):
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(root[other])), keys.take(pa.array(other))], ["a", "b"])
 
     planted = texts.select("text_key", "signature").mapInArrow(plant, "place long, text_key binary, alike binary")
-    met = planted.repartition("place").sortWithinPartitions("place").mapInArrow(meet, "a binary, b binary")
-    groups = components(staged(met.distinct(), "candidate-links")).withColumnRenamed("node", "text_key")
+    # texts under a crowded prefix are linked to the prefix itself, so no task gets them all; the exact count below tells them apart
+    crowded = staged(planted.groupBy("place").count().where(F.col("count") > BLOCK).select("place"), "crowded-prefixes")
+    in_crowd = planted.join(crowded, "place").select(F.encode(F.col("place").cast("string"), "UTF-8").alias("a"), F.col("text_key").alias("b"))
+    met = planted.join(crowded, "place", "left_anti").repartition("place").sortWithinPartitions("place").mapInArrow(meet, "a binary, b binary")
+    groups = components(staged(met.distinct().union(in_crowd), "candidate-links")).withColumnRenamed("node", "text_key")
 
     # a large group is dealt into blocks, and each pair of blocks is counted on its own
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -191,7 +191,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                 for other in range(blocks):
                     at.append(i)
                     sets.append(data)
-                    pairs.append((min(own, other) * blocks + max(own, other), own))
+                    pairs.append((min(own, other) * blocks + max(own, other), own if own != other else -1))
             pair, own = (pa.array(c, pa.int64()) for c in (zip(*pairs) if pairs else ((), ())))
             at = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -217,7 +217,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                 common = np.bincount(np.concatenate([by_shingle[s] for s in shared[stop - sizes[i] : stop]]), minlength=len(sets))
                 linked[i] = common >= THRESHOLD * (sizes[i] + sizes - common) - 1e-9
             np.fill_diagonal(linked, False)
-            if len(set(block.tolist())) > 1:  # links within one block are counted where it meets itself
+            if block[0] >= 0:  # links within one block are counted where it meets itself, marked by -1
                 linked &= block[:, None] != block
             keys = run["text_key"].combine_chunks()
             yield pa.RecordBatch.from_arrays(
