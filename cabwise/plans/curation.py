@@ -51,7 +51,7 @@ FACTS_SCHEMA = T.StructType(
 def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, calendar: DataFrame) -> tuple[str, str]:
     """Curate all records in one pass and publish the clean table and the quarantine.
 
-    The classified records are written once, partitioned by rejection reason (valid
+    The classified records are written once (Spark splits months too large for one task), partitioned by rejection reason (valid
     trips land in the null-reason partition) and trip month.  ``trips.trips_curated`` and
     ``trips.trips_quarantine`` are views that select their partitions, so neither copies
     data and each read prunes to its own folders.  Logs the counts read, kept and quarantined, the last two
@@ -60,7 +60,7 @@ def publish_curation(spark: SparkSession, trips: DataFrame, cities: DataFrame, c
     classified = curate(trips, cities, calendar)
     ensure_namespace(spark, TRIPS_NAMESPACE)
     versions = table_name(TRIPS_NAMESPACE, "trip_versions")
-    monthly = classified.withColumn("trip_month", month_of("date")).repartition("reason", "trip_month")
+    monthly = classified.withColumn("trip_month", month_of("date")).hint("rebalance", F.col("reason"), F.col("trip_month"))
     monthly.write.mode("overwrite").format("parquet").partitionBy("reason", "trip_month").saveAsTable(versions)
     columns = ", ".join(f"`{c}`" for c in TRIP_COLUMNS)
     clean, rejected = table_name(TRIPS_NAMESPACE, "trips_curated"), table_name(TRIPS_NAMESPACE, "trips_quarantine")

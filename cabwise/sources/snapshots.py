@@ -107,7 +107,7 @@ class SnapshotTable:
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows = changed.select(*[f.name for f in self.schema.fields], self.part_key().alias("_key"))
-        rows = rows.withColumn(PART_COLUMN, F.regexp_extract("_key", f"^{PART_COLUMN}=(.*)$", 1)).drop("_key")
+        rows = rows.withColumn(PART_COLUMN, F.regexp_extract("_key", f"^{PART_COLUMN}=(.*)$", 1)).drop("_key").hint("rebalance", F.col(PART_COLUMN))
         rows.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(folder)
         # The partition folders that received rows, from the file listing alone: no data is read.
         written = {unquote(path.rsplit("/", 1)[0]) for path in self.spark.read.schema(self.schema).parquet(folder).inputFiles()}
