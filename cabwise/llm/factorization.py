@@ -57,7 +57,7 @@ class TermBuckets:
         text = text or b""
         words = words_of(text)
         found = set(self._buckets(self.text_terms(text, words)))
-        if len(self.cache) > 500_000:
+        if len(self.cache) > 200_000:
             self.cache.clear()
         cache = self.cache
         for w in set(words):

@@ -38,7 +38,7 @@ class PieceEncoder:
     as many with their punctuation) of up to ``max_length`` characters are kept.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000, max_length: int = 40):
+    def __init__(self, path: str, max_words: int = 500_000, max_length: int = 40):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
