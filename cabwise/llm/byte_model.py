@@ -54,33 +54,30 @@ class ByteModel:
     """Log10 probabilities of bytes after their contexts.
 
     ``counts``: for each length 0 to ORDER of context, sorted gram codes and how often they
-    occur. A gram's shorter forms must be there too, which holds for any least count.
+    occur. A gram's shorter forms must be there too, and all grams of each context.
     """
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], total: int):
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
         self.levels: list[Level] = []
         before = None
         for k, (grams, n) in enumerate(counts):
             contexts, first = np.unique(grams >> 8 if k else np.zeros_like(grams), return_index=True)
             kinds = np.diff(np.append(first, len(grams))).astype(float)
-            kept = np.add.reduceat(n, first).astype(float) if len(grams) else np.zeros(0)
-            seen = np.maximum(kept, before[1][_find(before[0], contexts)[0]] if k else total)  # rare followers count as escapes
-            weight = seen + kinds
+            weight = kinds + (np.add.reduceat(n, first) if len(grams) else 0)
             log_share = np.log10(n / np.repeat(weight, kinds.astype(int))) if len(grams) else np.zeros(0)
             rest, escape_rest = np.ones(len(contexts)), np.ones(len(contexts))
-            if k:
+            if k and len(grams):
                 up = self.levels[-1]
                 shorter, _ = _find(up.contexts, contexts & ((1 << (8 * (k - 1))) - 1))
                 offered = np.add.reduceat(before[1][_find(before[0], grams & ((1 << (8 * k)) - 1))[0]], first)
                 rest = np.maximum(self._weight[shorter] - offered - kinds, 0)
                 escape_rest = np.maximum(self._escape[shorter] - kinds, 0)
-            self.levels.append(Level(grams, log_share, contexts, np.log10((weight - kept) / weight), rest, escape_rest, n))
-            self._weight, self._escape = weight, weight - kept
+            self.levels.append(Level(grams, log_share, contexts, np.log10(kinds / weight), rest, escape_rest, n))
+            self._weight, self._escape = weight, kinds
             before = (grams, n)
-        self._table: tuple[np.ndarray, np.ndarray] | None = None
 
-    def _chain(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probabilities by stepping down from the longest context."""
+    def score_codes(self, codes: np.ndarray) -> np.ndarray:
+        """Log10 probability of each code's last byte after the others, by stepping down from the longest context."""
         out = np.zeros(len(codes))
         open_ = np.arange(len(codes))
         rest = escape_rest = None  # what the longer context left to this one; none before the first known context
@@ -102,32 +99,34 @@ class ByteModel:
         out[open_] -= np.log10(max(257 - len(self.levels[0].grams), 1))  # bytes never seen share what is left
         return out
 
+
+class CommonGrams:
+    """Log10 probabilities of frequent grams, for direct lookup. ``grams`` are sorted."""
+
+    def __init__(self, grams: np.ndarray, logs: np.ndarray):
+        self.grams, self.logs = grams, logs
+        self._keys, self._values = np.full(1 << 22, -1, np.int64), np.zeros(1 << 22)
+        slots = self._slots(grams)
+        self._keys[slots] = grams
+        own = self._keys[slots] == grams  # of grams in one slot the last one stays, the others are searched for
+        self._values[slots[own]] = logs[own]
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         return ((codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 22)).astype(np.int64)
 
-    def score_codes(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each code's last byte after the others."""
-        if self._table is None:  # common grams by direct lookup; built where it is used, never shipped
-            top = self.levels[ORDER]
-            keys, values = np.full(1 << 22, -1, np.int64), np.zeros(1 << 22, np.float32)
-            slots = self._slots(top.grams)
-            keys[slots] = top.grams
-            own = keys[slots] == top.grams  # of grams in one slot the last one stays, the others take the longer way
-            values[slots[own]] = top.log_share[own]
-            self._table = keys, values
-        keys, values = self._table
-        slots = self._slots(codes)
-        out = values[slots].astype(np.float64)
-        missed = np.flatnonzero(keys[slots] != codes)
-        if len(missed):
-            different, which = np.unique(codes[missed], return_inverse=True)
-            out[missed] = self._chain(different)[which]
-        return out
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each whole text with its end."""
-        if not texts:
-            return np.zeros(0)
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sums over the common grams of each text, and all others: the text's position, the gram, how often it occurs there."""
         codes, starts, ends = gram_codes(texts)
-        scores = np.append(self.score_codes(codes), 0.0)
-        return np.add.reduceat(scores, np.column_stack([starts, ends]).ravel())[::2]
+        slots = self._slots(codes)
+        logs = np.append(self._values[slots], 0.0)
+        missed = np.flatnonzero(self._keys[slots] != codes)
+        at, hit = _find(self.grams, codes[missed])
+        logs[missed] = 0.0
+        logs[missed[hit]] = self.logs[at[hit]]
+        sums = np.add.reduceat(logs, np.column_stack([starts, ends]).ravel())[::2]
+        missed = missed[~hit]
+        text = np.searchsorted(ends, missed, "right")
+        inside = missed >= starts[text]  # not the marks before a text
+        width = 8 * (ORDER + 1)
+        others, times = np.unique(text[inside] << width | codes[missed[inside]], return_counts=True)
+        return sums, others >> width, others & ((1 << width) - 1), times

@@ -2,7 +2,8 @@
 
 Two scores come out of one reading: a smoothed word-frequency score, exact over all words
 however rare, and the log probability under a byte-level model that predicts by partial
-matching. Frequent words are looked up in place; only rare ones are joined to the counts.
+matching, learned from every sequence of bytes. Frequent words and byte sequences (grams)
+are looked up in place; only rare ones are joined to the counts.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.llm.byte_model import ORDER, ByteModel, gram_codes
+from cabwise.llm.byte_model import ORDER, ByteModel, CommonGrams, gram_codes
 from cabwise.llm.common import id_remainder, read_documents, staged
 
-#: A gram belongs to the byte model if at least this share of all bytes ends one; so at most 2^21 grams do for each length.
-LEAST_SHARE = 2.0**-21
+#: At most so many of the most frequent grams are looked up by every task; all others are joined.
+COMMON_GRAMS = 1 << 21
+#: Different grams that one task turns into a part of the byte model, on average.
+PART_GRAMS = 1 << 18
 #: Most frequent words, looked up by every task; all others are joined.
 COMMON_WORDS = 1 << 18
 #: Added to each word's count.
@@ -82,15 +85,48 @@ def count_words_and_grams(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, gram long, n long").groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_byte_model(grams: DataFrame) -> ByteModel:
-    """The byte model of counted ``grams`` (gram, n). What reaches the driver is bounded by ``LEAST_SHARE``."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    counts = []
-    for k in range(ORDER + 1):
-        own = grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << (8 * (k + 1))) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        found = own.where(F.col("n") >= total * LEAST_SHARE).toArrow().sort_by("gram")
-        counts.append((found["gram"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(np.int64)))
-    return ByteModel(counts, total)
+def _summed(grams: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the last ``length`` bytes of grams."""
+    short, at = np.unique(grams & ((1 << (8 * length)) - 1), return_inverse=True)
+    return short, np.bincount(at, n, len(short)).astype(np.int64)
+
+
+def gram_scores(wanted: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability (gram, log) of the last byte of each ``wanted`` gram after the others.
+
+    The byte model is learned from all ``grams`` (gram, n) and never stands in one place:
+    what it takes to score a gram, but for counts of single bytes and pairs, comes from
+    grams with the same two bytes before the last. ``wanted`` (gram) has no gram twice.
+    """
+    pairs = grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()  # 2^16 at most
+    pairs = _summed(pairs["gram"].to_numpy(), pairs["n"].to_numpy(), 2)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b["gram"].to_numpy(), b["n"].to_numpy()) for b in batches]
+        if not held:
+            return
+        codes, n = (np.concatenate(x) for x in zip(*held))
+        asked = codes[n == 0]
+        if len(asked):
+            own = codes[n > 0], n[n > 0]
+            model = ByteModel([_summed(*pairs, 1), pairs, *(_summed(*own, k + 1) for k in range(2, ORDER + 1))])
+            yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(model.score_codes(asked))], ["gram", "log"])
+
+    rows = grams.select("gram", "n").union(wanted.select("gram", F.lit(0).cast("long").alias("n")))
+    middle = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    return rows.repartition(parts, middle).mapInArrow(run, "gram long, log double")
+
+
+def _least_common(grams: DataFrame) -> tuple[int, int]:
+    """The count from which on a gram is common, and how many different grams there are."""
+    size = F.floor(F.log2("n") * 8)
+    sizes = grams.groupBy(size.alias("size")).agg(F.min("n").alias("least"), F.count("*").alias("kinds")).collect()
+    least, kinds = 1 << 62, 0
+    for r in sorted(sizes, key=lambda r: -r["size"]):
+        kinds += r["kinds"]
+        if kinds <= COMMON_GRAMS:
+            least = r["least"]
+    return least, kinds
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -103,7 +139,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     counts = staged(count_words_and_grams(docs.where(~held_out)), "corpus-counts")
-    model = fit_byte_model(counts.where("gram is not null").select("gram", "n"))
+    grams = counts.where("gram is not null").select("gram", "n")
+    least, kinds = _least_common(grams)
+    parts = max(32, kinds // PART_GRAMS)
+    common_grams = gram_scores(grams.where(F.col("n") >= least), grams, parts).toArrow().sort_by("gram")
+    common_codes, common_logs = common_grams["gram"].to_numpy(), common_grams["log"].to_numpy()
     words = counts.where("gram is null").select("word", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
     weight = size["n"] + SMOOTHING * (size.kinds + 1)
@@ -114,9 +154,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = dict(zip(common_words.to_pylist(), logs.tolist()))
         end = known.pop(b"", None)
+        lookup = CommonGrams(common_codes, common_logs)
         for b in batches:
             texts = [t or b"" for t in b["text"].cast(pa.binary()).to_pylist()]
-            scores = np.concatenate([np.zeros(0), *map(model.score, _chunks(texts))])
+            scores, grams_left, grams_times, bounds = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+            for chunk in _chunks(texts):
+                own, text, left, n = lookup.score(chunk)
+                scores.append(own)
+                grams_left.append(left)
+                grams_times.append(n)
+                bounds.append(bounds[-1][-1] + np.searchsorted(text, np.arange(len(chunk)), "right"))
+            bounds = pa.array(np.concatenate(bounds), pa.int32())
             sizes, sums, hits, rare, times = [], [], [], [], []
             for t in texts:
                 tokens = tokens_of(t)
@@ -131,13 +179,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 rare.append(list(others))
                 times.append(list(others.values()))
             yield pa.RecordBatch.from_arrays(
-                [b["row"], b["doc_id"], b["held_out"], pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()), pa.array(sums, pa.float64()), pa.array(scores),
-                 pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int32()))],
-                ["row", "doc_id", "held_out", "n_tokens", "hits", "hit_sum", "score", "rare", "times"],
+                [b["row"], b["doc_id"], b["held_out"], pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()), pa.array(sums, pa.float64()), pa.array(np.concatenate(scores)),
+                 pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int32())),
+                 *(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x), pa.int64())) for x in (grams_left, grams_times))],
+                ["row", "doc_id", "held_out", "n_tokens", "hits", "hit_sum", "gram_sum", "rare", "times", "rare_grams", "gram_times"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, hits long, hit_sum double, score double, rare array<binary>, times array<int>"
+    columns = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, hits long, hit_sum double, gram_sum double, rare array<binary>, times array<int>, rare_grams array<long>, gram_times array<long>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
     scored = staged(numbered.mapInArrow(run, columns), "text-scores")
 
@@ -146,9 +195,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rest = rare.join(words, "word", "left").groupBy("row").agg(
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_hits"), F.sum(F.col("times") * F.log10((n + SMOOTHING) / weight)).alias("rare_sum")
     )
-    return scored.drop("rare", "times").join(rest, "row", "left").select(
+    left = scored.select("row", F.explode(F.arrays_zip("rare_grams", "gram_times")).alias("x")).select("row", F.col("x.rare_grams").alias("gram"), F.col("x.gram_times").alias("times"))
+    logs = gram_scores(left.select("gram").distinct(), grams, parts)
+    grams_rest = left.join(logs, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("rare_gram_sum"))
+    return scored.drop("rare", "times", "rare_grams", "gram_times").join(rest, "row", "left").join(grams_rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("hits") + F.coalesce("rare_hits", F.lit(0))).alias("n_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
-        (F.col("hit_sum") + F.coalesce("rare_sum", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("hit_sum") + F.coalesce("rare_sum", F.lit(0.0))).alias("base_score"),
+        (F.col("gram_sum") + F.coalesce("rare_gram_sum", F.lit(0.0))).alias("score"),
     )
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from cabwise.llm import language_model, near_duplicates
@@ -83,10 +82,55 @@ def test_word_scores_equal_brute_force(spark, monkeypatch):
 
 def test_byte_model_is_a_distribution(spark):
     docs = documents(spark, [(i, prose(i, 50)) for i in range(40)])
-    model = language_model.fit_byte_model(language_model.count_words_and_grams(docs).where("gram is not null").select("gram", "n"))
-    for context in (b"\xff" * 4, b"rive", b"zzzz", b" sto", b"\xffa b"):
-        codes = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10 ** model.score_codes(codes)).sum() == pytest.approx(1, abs=0.02)
+    grams = language_model.count_words_and_grams(docs).where("gram is not null").select("gram", "n")
+    contexts = [b"\xff" * 4, b"rive", b"zzzz", b" sto", b"\xffa b"]
+    wanted = [((int.from_bytes(c, "big") << 8) + b,) for c in contexts for b in range(256)]
+    logs = {r["gram"]: r["log"] for r in language_model.gram_scores(spark.createDataFrame(wanted, "gram long"), grams, 4).collect()}
+    for c in contexts:
+        assert sum(10 ** logs[(int.from_bytes(c, "big") << 8) + b] for b in range(256)) == pytest.approx(1, abs=0.02)
+
+
+@pytest.mark.parametrize("common", [1 << 21, 100, 0])
+def test_byte_scores_equal_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON_GRAMS", common)
+    texts = [(i, t) for i, t in ODD if i != 5] + [(i, prose(i, 30)) for i in range(100, 140)] + [(i, f"Zebra {i} \u00fc?") for i in range(200, 230)]
+    followers = defaultdict(Counter)
+
+    def places(text):
+        b = b"\xff" * 4 + (text or "").encode() + b"\xff"
+        return [(b[i - 4 : i], b[i]) for i in range(4, len(b))]
+
+    for i, t in texts:
+        if zlib.crc32(b"" if i is None else str(i).encode()) % 10:
+            for context, byte in places(t):
+                for k in range(5):
+                    followers[context[k:]][byte] += 1
+
+    def log(context, byte):
+        p, out = 1.0, set()
+        for k in range(5):
+            left = {b: n for b, n in followers[context[k:]].items() if b not in out}
+            if left:
+                weight = sum(left.values()) + len(left)
+                if byte in left:
+                    return math.log10(p * left[byte] / weight)
+                p *= len(left) / weight
+                out |= set(left)
+        return math.log10(p / (257 - len(followers[b""])))
+
+    expected = sorted((i or -1, round(sum(log(*x) for x in places(t)), 4)) for i, t in texts)
+    got = sorted((r["doc_id"] or -1, r["score"]) for r in language_model.score_texts(documents(spark, texts)).collect())
+    assert [i for i, _ in got] == [i for i, _ in expected]
+    assert [x for _, x in got] == pytest.approx([x for _, x in expected], abs=1e-3)
+
+
+def test_what_a_large_corpus_has_once_is_learned(spark):
+    learned, held_out = (next(i for i in range(1000, 2000) if (zlib.crc32(str(i).encode()) % 10 == 0) == out) for out in (False, True))
+    bulk = [(i, prose(1, 100_000)) for i in range(12)]
+    phrase = "QJXZVKWYPG"
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(documents(spark, [*bulk, (learned, phrase), (held_out, phrase)])).collect()}
+    assert scores[held_out] == scores[learned]
+    assert scores[held_out] > -10 + 10 * math.log10(0.5)  # each byte after the first has one follower, seen once
 
 
 def test_scores_without_any_row_to_learn_from(spark):
