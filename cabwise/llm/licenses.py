@@ -32,6 +32,49 @@ NOTICES = [
     ("licensed under a creative commons attribution 4 0 international license", "creative commons attribution", "cc-by"),
 ]
 
+#: GNU licences: (name, label, version, what follows the version in the title).
+GNU_LICENSES = [
+    ("general", "gpl-2", "2", "june 1991"),
+    ("general", "gpl-3", "3", "29 june 2007"),
+    ("library general", "lgpl-2", "2", "june 1991"),
+    ("lesser general", "lgpl-2.1", "2 1", "february 1999"),
+    ("lesser general", "lgpl-3", "3", "29 june 2007"),
+    ("affero general", "agpl-3", "3", "19 november 2007"),
+]
+
+#: How file headers name a GNU licence, and its title. Its bare name with a version isn't enough: these licences mention each other.
+GNU_FORMS = [
+    "gnu {name} public license as published by the free software foundation either version {version}",
+    "gnu {name} public license as published by the free software foundation version {version}",
+    "under the terms of version {version} of the gnu {name} public license",
+    "terms of the gnu {name} public license version {version}",
+    "terms of the gnu {name} public license v{version}",
+    "under the gnu {name} public license version {version}",
+    "under the gnu {name} public license v{version}",
+    "gnu {name} public license version {version} {title}",
+]
+
+#: Notices that must stand whole, from file headers and the opening of licence texts: (words, label).
+WHOLE_NOTICES = [
+    *((form.format(name=name, version=version, title=title), label) for name, label, version, title in GNU_LICENSES for form in GNU_FORMS),
+    ("use of this source code is governed by a bsd style license", "bsd"),
+    ("subject to the mozilla public license version 1 1", "mpl"),
+    ("mozilla public license version 2 0", "mpl"),
+    ("eclipse public license v 1 0", "epl-1"),
+    ("eclipse public license v1 0", "epl-1"),
+    ("eclipse public license v 2 0", "epl-2"),
+    ("eclipse public license 2 0", "epl-2"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("boost software license version 1 0", "boost-1"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
+    ("cc0 1 0 universal", "cc0"),
+    *((f"spdx license identifier {name}", label) for name, label in [
+        ("gpl 2 0", "gpl-2"), ("gpl 3 0", "gpl-3"), ("lgpl 2 0", "lgpl-2"), ("lgpl 2 1", "lgpl-2.1"), ("lgpl 3 0", "lgpl-3"), ("agpl 3 0", "agpl-3"),
+        ("apache 2 0", "apache-2"), ("mit", "mit"), ("bsd", "bsd"), ("mpl", "mpl"), ("isc", "isc"), ("epl 1 0", "epl-1"), ("epl 2 0", "epl-2"), ("bsl 1 0", "boost-1"),
+        ("unlicense", "unlicense"), ("cc0 1 0", "cc0"),
+    ]),
+]
+
 #: Rare words under which each notice is indexed.
 RARE_WORDS = 3
 #: Share of a notice's word weight that must agree.
@@ -76,7 +119,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     best agreement with a notice, 1 where a phrase stands. Null and empty texts have no
     words. Word rarity is counted over all rows; other columns are ignored.
     """
-    notices = [(words.split(), key, label) for words, key, label in NOTICES]
+    notices = [(words.split(), key, label) for words, key, label in NOTICES + [(words, words, label) for words, label in WHOLE_NOTICES]]
     phrases = [(words.split(), words, label) for words, label in PHRASES]
     known = sorted({w for words, *_ in notices + phrases for w in words})
     texts = docs.select("doc_id", words_column(F.col("text")).alias("words"))

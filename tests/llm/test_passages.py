@@ -76,6 +76,29 @@ def test_licences_and_their_places(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_headers_and_titles_of_common_licences(spark):
+    header = """
+     * This program is free software{0} you can redistribute it and/or modify
+     * it under the terms of the GNU {1} Public License as published by
+     * the Free Software Foundation{2} either version {3} of the License, or
+     * (at your option) any later version."""
+    expected = {
+        header.format(":", "General", ",", "3"): "gpl-3",
+        header.format(";", "General", ";", "2"): "gpl-2",
+        header.format(":", "Affero General", ",", "3"): "agpl-3",
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation": "gpl-2",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "gpl-2",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl-3",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
+        "refer to the ordinary GNU General Public License, version 2, instead of to this License": "",
+        "Use of this source code is governed by a BSD-style license": "bsd",
+    }
+    rows = [(i, f"int a;\n{t}\nint b;") for i, t in enumerate(expected)] + [(99, header.format(";", "Lesser General", ";", "2.1"))]
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
+    assert "lgpl-2.1" in got[99].split(",") and "gpl-2" not in got[99].split(",")
+
+
 def test_fingerprints_follow_likeness(spark):
     a, b = prose(1, 400), prose(2, 400)
     half = " ".join(a.split()[:200] + b.split()[200:])
