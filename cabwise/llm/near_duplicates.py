@@ -1,9 +1,9 @@
-"""Similarity join of texts on word 5-grams with MinHash signatures in an LSH forest.
+"""Similarity join of texts on word 5-grams with MinHash signatures in LSH bands.
 
 Texts with the same words are collapsed first. Signatures of the distinct texts are cut
-into trees; in each tree the texts stand in order of their hashes, so those that share a
-prefix are neighbours. Prefixes are shortened until texts at the threshold meet in some
-tree with the target recall. Within a shared prefix a few bits of the whole signature
+into trees, and texts whose hashes in a tree start with the same prefix meet. Its length is
+fixed: the longest with which texts at the threshold meet in some tree with the target
+recall. Within a shared prefix a few bits of the whole signature
 decide who may be similar; what hangs together then gets its Jaccard similarity counted
 exactly, shingle by shingle. No step returns more than a few rows for each text.
 """
