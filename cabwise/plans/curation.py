@@ -28,7 +28,7 @@ from cabwise.operators.curation import (
     rejection_reason,
 )
 from cabwise.operators.facts import month_of, rollup, stored, trip_facts, MEASURE_TYPES, MEASURES
-from cabwise.plans.reports import monthly_target_scorecard, scorecard_sql
+from cabwise.plans.reports import monthly_target_scorecard
 from cabwise.sources.catalog import ensure_namespace, replace_table, table_name
 from cabwise.sources.snapshots import Commit, SnapshotTable
 from cabwise.sources.tables import TripTables
@@ -170,11 +170,6 @@ def monthly_target_scorecard_curated_job(spark: SparkSession, source_dir: str) -
     )
 
 
-MONTHLY_TARGET_SCORECARD_CURATED_SQL = _curation_sql(
-    scorecard_sql("(SELECT * EXCLUDE (reason) FROM c WHERE reason IS NULL)").replace("\nWITH g AS (", ", g AS (", 1)
-)
-
-
 # --- batch-by-batch trip state -------------------------------------------------------
 
 

@@ -93,10 +93,10 @@ def dump_rows(lines: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     if inserts.isEmpty():
         raise ValueError(f"the dump holds no INSERT line for table {table}")
     values = F.substr("line", F.lit(len(prefix) + 1))
-    # With every tuple written as T, a whole line reads T,T,...,T;
-    outline = F.regexp_replace(F.regexp_replace(values, TUPLE_PATTERN, "T"), r"\s+", "")
+    # With every tuple written as (), which no tuple leaves behind, a whole line reads (),(),...,();
+    outline = F.regexp_replace(F.regexp_replace(values, TUPLE_PATTERN, "()"), r"\s+", "")
     broken = F.raise_error(F.concat(F.lit(f"unreadable text in dump of {table}, line "), F.col("line_no").cast("string")))
-    whole = inserts.where(F.when(F.replace(outline, F.lit("T,"), F.lit("")) == "T;", F.lit(True)).otherwise(broken.cast("boolean")))
+    whole = inserts.where(F.when(F.replace(outline, F.lit("(),"), F.lit("")) == "();", F.lit(True)).otherwise(broken.cast("boolean")))
     tuples = whole.select(
         "line_no", F.posexplode(F.regexp_extract_all(values, F.lit(TUPLE_PATTERN), 1)).alias("pos", "tuple")
     ).withColumn("fields", F.regexp_extract_all("tuple", F.lit(FIELD_PATTERN), 1))

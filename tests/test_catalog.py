@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 import pytest
@@ -32,6 +33,34 @@ def test_replace_drops_the_old_rows(spark):
     assert _rows(spark.table(name)) == [(day("2024-03-01"), "BB01", None)]
 
 
+def test_readers_never_find_a_table_being_replaced_empty(spark):
+    table, seen, done = _table(), [], threading.Event()
+    name = replace_table(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", 0)]), "sink_tests", table)
+    earlier = spark.table(name)
+
+    def read():
+        while not done.is_set():
+            seen.append([r["total_target_trips"] for r in spark.table(name).collect()])
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        for n in range(1, 6):
+            replace_table(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", n)]), "sink_tests", table)
+    finally:
+        done.set()
+        reader.join()
+    assert seen and all(len(rows) == 1 for rows in seen)
+    assert [r["total_target_trips"] for r in earlier.collect()] == [0]
+
+
+def test_a_replaced_table_may_change_its_columns(spark):
+    table = _table()
+    replace_table(spark.range(3), "sink_tests", table)
+    name = replace_table(spark.range(2).selectExpr("id as other", "'x' as label"), "sink_tests", table)
+    assert _rows(spark.table(name)) == [(0, "x"), (1, "x")]
+
+
 def test_keyed_append_refuses_present_and_repeated_keys(spark):
     table = SnapshotTable(spark, fresh_dir(spark, "a folder with blanks"), schemas.TRIP_TARGETS)
     table.commit(monthly(spark, schemas.TRIP_TARGETS, [("2024-01-01", "AA01", 1)]), set(), None, None)
@@ -82,7 +111,7 @@ DUMP = "INSERT INTO `city_target_passenger_rating` VALUES "
 
 
 # Made-up dump lines that were cut off or damaged.
-@pytest.mark.parametrize("values", ["('AA01','7.50'),('BB01','8.0", "('AA01','7.50'),('BB01,'8.00'),('CC01','9.00');", "('AA01','7.50'),;", "('AA01','7.50')"])
+@pytest.mark.parametrize("values", ["('AA01','7.50'),('BB01','8.0", "('AA01','7.50'),('BB01,'8.00'),('CC01','9.00');", "('AA01','7.50'),;", "('AA01','7.50')", "('AA01','7.50'),T,('BB01','8.00');", "('AA01','7.50'),T;"])
 def test_a_damaged_dump_fails(spark, values):
     lines = spark.createDataFrame([("planning_backup.sql", 1, DUMP + values)], schemas.RAW_LINES)
     with pytest.raises(Exception, match="unreadable text|unconvertible"):
