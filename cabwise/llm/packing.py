@@ -61,14 +61,15 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENC
     """Pieces of all ``docs`` (doc_id, text): doc_id, piece, start, length and ids_crc32.
 
     A null text is empty; each document ends with ``end_id``, so none is without tokens.
+    Strings that name special tokens get their ids.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder.in_worker(tokenizer), int(end_id).to_bytes(4, "little")
+        encoder, end = PieceEncoder.in_worker(tokenizer, special_tokens=True), int(end_id).to_bytes(4, "little")
         for b in batches:
             rows, at = [], []
-            for i, text in enumerate(b["text"].to_pylist()):
-                ids = encoder.encode(text) + end
+            for i, ids in enumerate(encoder.encode_all(b["text"].to_pylist())):
+                ids += end
                 for k, (s, n) in enumerate(piece_bounds(len(ids) // 4, capacity)):
                     at.append(i)
                     rows.append((k, s, n, zlib.crc32(ids[4 * s : 4 * (s + n)])))

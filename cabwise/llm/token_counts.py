@@ -24,6 +24,17 @@ LEAF_CHARS = 128
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
 
+def leaves(text: str, encoder: PieceEncoder) -> list[tuple[int, int]]:
+    """Characters and tokens of the short stretches that make up a text."""
+    parts, start = [], 0
+    while start < len(text):
+        cut = CUT.search(text, start + LEAF_CHARS) if start + LEAF_CHARS < len(text) else None
+        stop = cut.start() if cut else len(text)
+        parts.append(text[start:stop])
+        start = stop
+    return [(len(p), len(ids) // 4) for p, ids in zip(parts, encoder.encode_all(parts))]
+
+
 @dataclass
 class CountTree:
     """Sums of characters and tokens as two heaps; node k has children 2k and 2k + 1, leaves fill the second half."""
@@ -34,15 +45,14 @@ class CountTree:
     @classmethod
     def build(cls, text: str, encoder: PieceEncoder) -> CountTree:
         """The tree of a whole text; an empty text has one empty leaf."""
-        leaves, start = [], 0
-        while start < len(text):
-            cut = CUT.search(text, start + LEAF_CHARS) if start + LEAF_CHARS < len(text) else None
-            stop = cut.start() if cut else len(text)
-            leaves.append((stop - start, len(encoder.encode(text[start:stop])) // 4))
-            start = stop
-        size = 1 << max(len(leaves) - 1, 0).bit_length()
-        leaves += [(0, 0)] * (size - len(leaves))
-        tree = cls([0] * size + [c for c, _ in leaves], [0] * size + [t for _, t in leaves])
+        return cls.of(leaves(text, encoder))
+
+    @classmethod
+    def of(cls, sizes: list[tuple[int, int]]) -> CountTree:
+        """The tree over leaves of (characters, tokens)."""
+        size = 1 << max(len(sizes) - 1, 0).bit_length()
+        sizes = sizes + [(0, 0)] * (size - len(sizes))
+        tree = cls([0] * size + [c for c, _ in sizes], [0] * size + [t for _, t in sizes])
         for k in range(size - 1, 0, -1):
             tree._sum(k)
         return tree
@@ -74,10 +84,15 @@ class CountTree:
             right += self.chars[last]
         changed = text[:start] + new + text[stop:]
         region = changed[left : right + len(changed) - len(text)]
-        touched = range(first, last + 1)
-        for k in touched:
-            self.chars[k] = self.tokens[k] = 0
-        self.chars[first], self.tokens[first] = len(region), len(encoder.encode(region)) // 4
+        new_leaves, half = leaves(region, encoder), len(self.chars) // 2
+        if len(new_leaves) > last + 1 - first:  # more leaves than there were: the tree grows, without encoding the others
+            sizes = list(zip(self.chars[half:], self.tokens[half:]))
+            grown = CountTree.of([x for x in sizes[: first - half] + new_leaves + sizes[last + 1 - half :] if x[0]])
+            self.chars, self.tokens = grown.chars, grown.tokens
+            return changed, len(region)
+        new_leaves += [(0, 0)] * (last + 1 - first - len(new_leaves))
+        for k, size in enumerate(new_leaves, first):
+            self.chars[k], self.tokens[k] = size
         low, high = first // 2, last // 2
         while low:
             for k in range(low, high + 1):

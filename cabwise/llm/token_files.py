@@ -51,13 +51,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """Tokenize ``docs`` (doc_id, text) and write their token files to the new ``folder``.
 
     Each document ends with ``end_id``; a null text is empty. Null ids come first, rows
-    with equal ids in the order of their tokens. Other columns are ignored.
+    with equal ids in the order of their tokens. Strings that name special tokens get their
+    ids. Other columns are ignored.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder.in_worker(tokenizer), int(end_id).to_bytes(4, "little")
+        encoder, end = PieceEncoder.in_worker(tokenizer, special_tokens=True), int(end_id).to_bytes(4, "little")
         for b in batches:
-            ids = [np.frombuffer(encoder.encode(t) + end, "<u4") for t in b["text"].to_pylist()]
+            ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode_all(b["text"].to_pylist())]
             small = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else x.tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array(small, pa.binary())], ["doc_id", "n_tokens", "ids"]

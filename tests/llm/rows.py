@@ -17,7 +17,7 @@ def prose(seed: int, n: int) -> str:
 #: (doc_id, text): null and empty texts, a null id, repeated rows, a very long text, unusual white space.
 ODD = [
     (1, None), (2, ""), (3, "   \n "), (None, "no id here"), (4, "twice the same row"), (4, "twice the same row"), (4, "same id, other text"),
-    (5, prose(5, 30_000)), (6, "tab\tand hard  blanks \n\n end"), (7, "café 漢字 \U0001f600 ΣΑΣ"), (8, "!!! ... ???"), (9, "one"),
+    (5, prose(5, 30_000)), (6, "tab\tand hard  blanks \n\n end"), (7, "café 漢字 \U0001f600 ΣΑΣ"), (8, "!!! ... ???"), (9, "one"), (10, "ends <|endoftext|> here"),
 ]
 
 

@@ -21,16 +21,18 @@ def path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def whole(name: str):
+def whole(name: str, plain: bool = False):
+    """The library called as it is; with ``plain``, strings naming special tokens are ordinary text."""
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special", [True, False])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_give_the_ids_of_whole_texts(name):
-    encoder, ids = PieceEncoder(path(name), max_words=50), whole(name)
-    parts = ["word", "Word,", " ", "  ", "\n", "\t", "it's", "'", "42", "été", "é", "Σ", "İx", "<|endoftext|>", "!!", " ", "\x1c", "漢"]
+def test_pieces_give_the_ids_of_whole_texts(name, special):
+    encoder, ids = PieceEncoder(path(name), special, limit=50), whole(name, plain=not special)
+    parts = ["word", "Word,", " ", "  ", "\n", "\t", "it's", "'", "'S", "\0", "—", "42", "été", "é", "Σ", "İx", "<|endoftext|>", "!!", " ", "\x1c", "漢"]
     r = random.Random(4)
     for _ in range(800):
         text = "".join(r.choice(parts) for _ in range(r.randint(0, 25)))
@@ -39,6 +41,11 @@ def test_pieces_give_the_ids_of_whole_texts(name):
 
 def test_edited_counts_equal_new_counts():
     encoder, ids, r = PieceEncoder(path("byte_bpe_50k.json")), whole("byte_bpe_50k.json"), random.Random(9)
+    text = prose(3, 100)
+    tree = CountTree.build(text, encoder)
+    text, _ = tree.edit(text, 50, 50, prose(4, 30_000), encoder)
+    text, encoded = tree.edit(text, 90_000, 90_001, "x", encoder)
+    assert encoded < 1000 and tree.tokens[1] == len(ids(text))
     parts = ["word", ",", " ", "  ", "\n", "\t", "'s", "7", "é", "a longer passage of words"]
     for _ in range(80):
         text = "".join(r.choice(parts) for _ in range(r.choice([0, 4, 900])))
