@@ -164,7 +164,7 @@ class PieceEncoder:
             return None
         if self.folds:  # white space is dropped, so only words matter
             return (text if "Σ" in text else text.lower()).split()  # the lower case of sigma depends on what follows
-        if "  " in text or "\n " in text or text[:1] == " ":  # a run of white space stays together
+        if "  " in text or "\n " in text:  # a run of white space stays together
             return [_END + s for s in SEGMENTS.findall(text)]
         first, *rest = text.split(" ")
         return [_END + first, *rest] if text else []
