@@ -10,8 +10,6 @@ Tokens are encoded once and kept in a table in between.
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,55 +19,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.llm.common import read_documents, staged
-from cabwise.llm.tokens import PieceEncoder, SegmentCache, byte_level_entries, chunks
+from cabwise.llm.tokens import PieceEncoder, byte_level_entries, chunks
 
 #: Pairs in one table of counts (some 12 bytes each); with more, the tables are used one after the other.
 TABLE_PAIRS = 1 << 22
 #: Tokens aligned at once, unless one document has more.
-TOKENS = 1 << 20
+TOKENS = 1 << 19
 #: Counts in a slice of a vector, and vectors added up at once on the first level of the tree.
 SLICE, BRANCHES = 1 << 16, 16
-
-_BLANKS = re.compile(r" +[^ ]*")
-
-
-class PieceModel:
-    """Encodes " " + text with a sentencepiece model, keeping the ids of what stands between blanks."""
-
-    def __init__(self, path: str):
-        import sentencepiece
-
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.blank = self.model.piece_to_id("▁")
-        self.cache = SegmentCache(self._learn)
-
-    def _learn(self, segments: list[str]) -> list[bytes]:
-        ids = self.model.encode(segments, num_threads=1)
-        return [array("I", i if s else [self.blank]).tobytes() for s, i in zip(segments, ids)]
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") if "  " not in t and t[:1] != " " else [s[1:] for s in _BLANKS.findall(" " + t)] for t in texts]
-        return self.cache.encode(split)
-
-    def token_bytes(self) -> list[bytes]:
-        """What each piece stands for; nothing for control pieces."""
-        m = self.model
-        return [
-            bytes([int(m.id_to_piece(i)[3:5], 16)]) if m.is_byte(i) else b"" if m.is_control(i) or m.is_unknown(i) else m.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(m.vocab_size())
-        ]
+#: How ids are kept; both vocabularies must fit.
+ID = np.uint16
 
 
 class Tokenizers:
     """Both encoders of a worker with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.a, self.b = PieceEncoder(byte_level), PieceModel(pieces)
+        import sentencepiece
+
+        self.a, self.b = PieceEncoder(byte_level), sentencepiece.SentencePieceProcessor(model_file=pieces)
         vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for entry, i in byte_level_entries(vocabulary).items():
-            self.bytes_a[i] = entry
-        self.bytes_b = self.b.token_bytes()
+            sizes[i] = len(entry)
+        self.bytes_b = [self._piece_bytes(i) for i in range(self.b.vocab_size())]
+        self.sizes = sizes, np.array([len(x) for x in self.bytes_b])
+
+    def _piece_bytes(self, i: int) -> bytes:
+        """What a piece stands for; nothing for control pieces."""
+        name = self.b.id_to_piece(i)
+        return bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) or self.b.is_unknown(i) else name.replace("▁", " ").encode()
 
     @classmethod
     def in_worker(cls, *paths: str) -> Tokenizers:
@@ -80,15 +59,12 @@ class Tokenizers:
             kept[paths] = cls(*paths)
         return kept[paths]
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of each text under both; none if null, empty, or not what the tokens of either stand for."""
-        none = np.zeros(0, np.uint32)
-        for chunk in chunks([t or "" for t in texts]):
-            for text, *ids in zip(chunk, self.a.encode_all([" " + t for t in chunk]), self.b.encode_all(chunk)):
-                a, b = (np.frombuffer(i, np.uint32) for i in ids)
-                whole = (" " + text).encode()
-                same = text and all(b"".join(map(t.__getitem__, i.tolist())) == whole for t, i in ((self.bytes_a, a), (self.bytes_b, b)))
-                yield (a, b) if same else (none, none)
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a blank and the text under both; none if the text is empty or the pieces don't give it back."""
+        pieces = self.b.encode(text) if text else []
+        if not text or b"".join(map(self.bytes_b.__getitem__, pieces)) != b" " + text.encode():
+            return np.zeros(0, ID), np.zeros(0, ID)
+        return np.frombuffer(self.a.encode(" " + text), np.uint32).astype(ID), np.array(pieces, ID)
 
 
 @dataclass
@@ -201,13 +177,13 @@ class PairCounts:
 def _aligned(batches: Iterator[pa.RecordBatch], sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
     """Rows with tokens ``a`` and ``b`` in slices of a bounded number of tokens, aligned."""
     for batch in batches:
-        tokens = np.cumsum(pa.compute.binary_length(batch["a"]).to_numpy() // 4)
+        tokens = np.cumsum(pa.compute.binary_length(batch["a"]).to_numpy() // ID().nbytes)
         start = 0
         while start < batch.num_rows:
             before = tokens[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(tokens, before + TOKENS, "right")))
             part = batch.slice(start, stop - start)
-            yield part, Alignment.of(*([np.frombuffer(x, np.uint32) for x in part[c].to_pylist()] for c in ("a", "b")), *sizes)
+            yield part, Alignment.of(*([np.frombuffer(x, ID) for x in part[c].to_pylist()] for c in ("a", "b")), *sizes)
             start = stop
 
 
@@ -257,19 +233,22 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     of either don't give back, have no tokens. Other columns are ignored, repeated rows count each.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    own = Tokenizers(byte_level, pieces)
-    sizes = np.array([len(x) for x in own.bytes_a]), np.array([len(x) for x in own.bytes_b])
+    sizes = Tokenizers(byte_level, pieces).sizes
     width_b = len(sizes[1])
-    del own
+    if max(map(len, sizes)) > np.iinfo(ID).max + 1:
+        raise ValueError("a vocabulary has too many entries for the kept ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers.in_worker(byte_level, pieces)
         for b in batches:
-            ids = list(both.encode(b["text"].to_pylist()))
-            coded = pa.RecordBatch.from_arrays([b["doc_id"], *(pa.array([x[i].tobytes() for x in ids], pa.binary()) for i in (0, 1))], ["doc_id", "a", "b"])
-            for part, found in _aligned([coded], sizes):
-                pairs = [np.unique(found.pairs)] + [None] * (part.num_rows - 1)  # those of all rows stand in the first one
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(pairs, pa.list_(pa.int64()))], ["doc_id", "a", "b", "pairs"])
+            start = 0
+            for texts in chunks([t or "" for t in b["text"].to_pylist()]):
+                ids = [both.encode(t) for t in texts]
+                found = Alignment.of([a for a, _ in ids], [b for _, b in ids], *sizes)
+                pairs = [np.unique(found.pairs)] + [None] * (len(texts) - 1)  # those of all rows stand in the first one
+                columns = [pa.array([x[i].tobytes() for x in ids], pa.binary()) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([b["doc_id"].slice(start, len(texts)), *columns, pa.array(pairs, pa.list_(pa.int64()))], ["doc_id", "a", "b", "pairs"])
+                start += len(texts)
 
     tokens = staged(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, a binary, b binary, pairs array<long>"), "aligned-tokens")
     pairs = staged(tokens.select(F.explode("pairs").alias("pair")).distinct().select("pair", F.expr(f"pair div {width_b}").alias("first")), "token-pairs")

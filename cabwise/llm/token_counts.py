@@ -32,7 +32,7 @@ def leaves(text: str, encoder: PieceEncoder) -> list[tuple[int, int]]:
         stop = cut.start() if cut else len(text)
         parts.append(text[start:stop])
         start = stop
-    return [(len(p), len(ids) // 4) for p, ids in zip(parts, encoder.encode_all(parts))]
+    return [(len(p), len(encoder.encode(p)) // 4) for p in parts]
 
 
 @dataclass

@@ -1,65 +1,30 @@
-"""Token ids of texts by public tokenizer files, encoded once per distinct word.
+"""Token ids of texts by public vocabulary files of the tokenizers library.
 
-Common tokenizers never join characters across the start of white space, so a text splits
-there into short segments whose ids can be kept and reused; the ids equal those of the whole
-text. New segments of a batch are encoded in one call. Texts that don't split this way, or
-hold special tokens, go through the tokenizer as a whole.
+Byte-level vocabularies are applied with a faster encoder that gives the same ids. So are those
+with word ends, once every word of a text is followed by a blank that stands for its end.
+All other files and texts go through the library itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 
-_LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-#: White space with what follows it up to the next white space.
-SEGMENTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: White space other than blanks and line breaks; next to those it could join their run.
-UNUSUAL_SPACE = re.compile(r"[^\S \n]")
-#: Characters encoded at once.
-CHUNK = 1 << 20
-
-_END = "\0"  # ends a segment or word while many are encoded in one string; texts that hold it are encoded whole
-# the split pattern of byte-level vocabularies, with segments ending at _END as if the text did
-_BYTE_LEVEL = r"\x00|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|\s+(?=\x00)|\s+(?!\S)|\s+"
-# the split pattern of vocabularies with word ends, for segments of ASCII and Latin letters
+_LATIN = "a-zß-öø-įı-ɏ"
+# the split pattern of byte-level vocabularies
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# the split pattern of vocabularies with word ends, in general and for lower-cased Latin text
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NOT_LETTERS = re.compile(rf"[0-9]|[^\s0-9{_LATIN}]+")
 _WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
-_PLAIN = re.compile(rf"[!-~{_LATIN}]+")
-
-
-class SegmentCache:
-    """Ids of text segments by what ``learn`` makes of new ones; keeps those in use.
-
-    Once ``limit`` segments are held, only those met again before as many new ones come stay.
-    """
-
-    def __init__(self, learn: Callable[[list[str]], list[bytes]], limit: int = 200_000, max_length: int = 40):
-        self.learn, self.limit, self.max_length = learn, limit, max_length
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The joined ids of each list of segments."""
-        if len(self.known) > self.limit:
-            self.earlier, self.known = self.known, {}
-        new = set(chain.from_iterable(texts)).difference(self.known)
-        if self.earlier:
-            self.known.update((s, self.earlier[s]) for s in new if s in self.earlier)
-            new.difference_update(self.known)
-        if new:
-            new = list(new)
-            self.known.update(zip(new, self.learn(new)))
-        get = self.known.__getitem__
-        out = [b"".join(map(get, segments)) for segments in texts]
-        for s in new:
-            if len(s) > self.max_length:
-                del self.known[s]
-        return out
+#: Lower-cased text whose letters and numbers are certain: ASCII, Latin letters, common punctuation.
+_OTHERS = re.compile(rf"[^\n -~{_LATIN}«»¡¿£§©°‐-‧€]")
+#: Characters encoded at once.
+CHUNK = 1 << 20
 
 
 def chunks(texts: list[str]) -> Iterator[list[str]]:
@@ -83,12 +48,12 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 def byte_level_entries(vocabulary: dict[str, int], word_end: str = "") -> dict[bytes, int]:
-    """The bytes that each entry of a byte-level vocabulary stands for; ``word_end`` at an entry's end becomes a zero byte."""
+    """The bytes that each entry of a byte-level vocabulary stands for; ``word_end`` at an entry's end becomes a blank."""
     alphabet, entries = _byte_alphabet(), {}
     for entry, i in vocabulary.items():
         ends = bool(word_end) and entry.endswith(word_end)
         letters = entry[: len(entry) - len(word_end)] if ends else entry
-        entries[bytes(map(alphabet.__getitem__, letters)) + b"\0" * ends] = i
+        entries[bytes(map(alphabet.__getitem__, letters)) + b" " * ends] = i
     return entries
 
 
@@ -99,31 +64,25 @@ class PieceEncoder:
     library does by default; otherwise they are ordinary text.
     """
 
-    def __init__(self, path: str, special_tokens: bool = False, limit: int = 200_000):
-        import json
-
+    def __init__(self, path: str, special_tokens: bool = False):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tiktoken
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not special_tokens
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
-        model, split = parts["model"], parts["pre_tokenizer"] or {}
+        model, split, normalizer = parts["model"], parts["pre_tokenizer"] or {}, parts["normalizer"]
         word_end = model.get("end_of_word_suffix") or ""
-        folds = [n.get("type") for n in (parts["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
-        byte_level = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space") and not parts["normalizer"]
-        splits = split.get("pretokenizers") or [{}]
-        self.folds = bool(word_end) and folds and splits[0].get("pattern", {}).get("Regex") == _WORD_PATTERN
-        learn = self._learn_words if self.folds else self._learn_segments if byte_level and not word_end else None
-        self.cache = SegmentCache(learn, limit) if learn else None
-        if learn:
-            entries = byte_level_entries(model["vocab"], word_end)
-            self.end = entries[b" " if self.folds else b"\0"]
-            pattern = r"[^\x00 ]+\x00| " if self.folds else _BYTE_LEVEL
-            self.bpe = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=entries, special_tokens={})
+        steps = [n["type"] for n in (normalizer or {}).get("normalizers", [])]
+        patterns = [p.get("pattern", {}).get("Regex") for p in split.get("pretokenizers", [])]
+        self.folds = bool(word_end) and steps == ["NFC", "Replace", "Lowercase"] and patterns[:1] == [_WORD_PATTERN]
+        self.bpe = None
+        if self.folds or split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not normalizer and not word_end:
+            pattern = "[^ ]+ " if self.folds else _BYTE_LEVEL
+            self.bpe = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=byte_level_entries(model["vocab"], word_end), special_tokens={})
 
     @classmethod
     def in_worker(cls, path: str, special_tokens: bool = False) -> PieceEncoder:
@@ -136,49 +95,20 @@ class PieceEncoder:
             kept[key] = cls(path, special_tokens)
         return kept[key]
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)] if texts else []
-
-    def _split_ids(self, text: str) -> list[bytes]:
-        """Ids of a string of segments, cut at the id that ends each."""
-        ids = np.array(self.bpe.encode_ordinary(text), "<u4")
-        data, ends = ids.tobytes(), (np.flatnonzero(ids == self.end) * 4).tolist()
-        return [data[a:z] for a, z in zip([0, *(e + 4 for e in ends)], ends)]
-
-    def _learn_segments(self, segments: list[str]) -> list[bytes]:
-        """Segments starting with _END are literal, all others follow a blank."""
-        return self._split_ids("".join((s[1:] if s[:1] == _END else " " + s) + _END for s in segments))
-
-    def _learn_words(self, segments: list[str]) -> list[bytes]:
-        lower = {s: s.lower() for s in segments}
-        plain = [s for s in segments if _PLAIN.fullmatch(lower[s])]
-        marked = _WORDS.sub(r"\g<0>" + _END, " ".join(map(lower.__getitem__, plain)) + " ") if plain else ""
-        ids = dict(zip(plain, self._split_ids(marked)))
-        others = [s for s in segments if s not in ids]
-        ids.update(zip(others, self._whole(others)))
-        return [ids[s] for s in segments]
-
-    def _segments(self, text: str) -> list[str] | None:
-        """Segments of a text; None for one that has to be encoded whole."""
-        if self.cache is None or _END in text or UNUSUAL_SPACE.search(text) or any(s in text for s in self.specials):
-            return None
-        if self.folds:  # white space is dropped, so only words matter
-            return (text if "Σ" in text else text.lower()).split()  # the lower case of sigma depends on what follows
-        if "  " in text or "\n " in text:  # a run of white space stays together
-            return [_END + s for s in SEGMENTS.findall(text)]
-        first, *rest = text.split(" ")
-        return [_END + first, *rest] if text else []
-
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each whole text; none for a null or empty one."""
-        out: list[bytes] = []
-        for chunk in chunks([t or "" for t in texts]):
-            segments = [self._segments(t) for t in chunk]
-            whole = iter(self._whole([t for t, s in zip(chunk, segments) if s is None]))
-            joined = iter(self.cache.encode([s for s in segments if s is not None]) if self.cache else [])
-            out += [next(whole if s is None else joined) for s in segments]
-        return out
-
     def encode(self, text: str | None) -> bytes:
-        """Ids of one whole text."""
-        return self.encode_all([text])[0]
+        """Ids of a whole text; none for a null or empty one."""
+        if not text:
+            return b""
+        ready = None if self.bpe is None or any(s in text for s in self.specials) else self._with_ends(text) if self.folds else text
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids if ready is None else self.bpe.encode_ordinary(ready)
+        return np.array(ids, "<u4").tobytes()
+
+    @staticmethod
+    def _with_ends(text: str) -> str | None:
+        """The lower-cased text with a blank after every word; None if the library should split it."""
+        text = text.lower()
+        if _OTHERS.search(text):
+            return None
+        if "'" in text:
+            return _WORDS.sub(r"\g<0> ", text).replace("\n", " ")
+        return _NOT_LETTERS.sub(r" \g<0> ", text).replace("\n", " ") + " "

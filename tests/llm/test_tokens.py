@@ -31,7 +31,7 @@ def whole(name: str, plain: bool = False):
 @pytest.mark.parametrize("special", [True, False])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name, special):
-    encoder, ids = PieceEncoder(path(name), special, limit=50), whole(name, plain=not special)
+    encoder, ids = PieceEncoder(path(name), special), whole(name, plain=not special)
     parts = ["word", "Word,", " ", "  ", "\n", "\t", "it's", "'", "'S", "\0", "—", "42", "été", "é", "Σ", "İx", "<|endoftext|>", "!!", " ", "\x1c", "漢"]
     r = random.Random(4)
     for _ in range(800):
