@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabwise.llm.common import read_documents, staged
-from cabwise.llm.hash_filter import hash_filter, passes
+from cabwise.llm.hash_filter import hash_filter, passes, passes_one
 
 #: Words in the longest phrase, the least count of a phrase, and phrases reported per language.
 LONGEST, LEAST, TOP = 5, 100, 2000
@@ -63,19 +63,26 @@ class FrequentWords(dict):
 
     def __init__(self, lang: str, frequent: np.ndarray):
         super().__init__({_BREAK: 0})
-        self.lang, self.frequent = lang, frequent
+        self.lang, self.frequent = lang, frequent.tobytes()
         self.words, self.hashes = [b""], [0]
 
     def __missing__(self, word: bytes) -> int:
         h = word_hash(self.lang, word)
         number = 0
-        if passes(self.frequent, np.array([h], np.uint64))[0]:
+        if passes_one(self.frequent, h):
             number = len(self.words)
             self.words.append(word)
             self.hashes.append(h)
         self[word] = number
         return number
 
+    def forget_others(self) -> None:
+        """Make room once many words are held: only those that may be frequent stay."""
+        if len(self) > 400_000:
+            kept = [(w, i) for w, i in self.items() if i]
+            self.clear()
+            self.update([(_BREAK, 0), *kept])
+
 
 def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
     """A hash for each word with the next one."""
@@ -134,8 +141,7 @@ def _frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame
                 new, n = np.unique(found, return_counts=True)
                 pairs, where = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-                if len(numbers) > 400_000:
-                    del known[lang]
+                numbers.forget_others()
                 if len(pairs) > 3_000_000:
                     yield rows()
                     pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -176,9 +182,9 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: in
                     new[:, k] = np.where(alive, at[starts + k], 0)
                 old, n = held.get(lang, (new[:0], np.zeros(0, np.int64)))
                 held[lang] = _summed(np.concatenate([old, new]), np.append(n, np.ones(len(new), np.int64)))
-                if len(held[lang][0]) > 1_000_000 or len(numbers) > 400_000:
+                numbers.forget_others()
+                if len(held[lang][0]) > 1_000_000:
                     yield from rows(lang)
-                    del known[lang]
         for lang in list(held):
             yield from rows(lang)
 

@@ -23,6 +23,12 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def passes_one(bitmap: bytes, unsigned: int) -> bool:
+    """The same for one hash and the bytes of a bitmap."""
+    place = unsigned >> (64 - BITS)
+    return bool(bitmap[place >> 3] >> (place & 7) & 1)
+
+
 def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned ``hashes`` may belong to the set."""
     place = hashes >> np.uint64(64 - BITS)

@@ -13,6 +13,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.llm.common import read_documents, staged
-from cabwise.llm.hash_filter import hash_filter, passes
+from cabwise.llm.hash_filter import hash_filter, passes_one
 
 #: Kinds of personal data, in the order of a text's spans; the last are words that reveal others.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -116,10 +117,10 @@ class _Wanted(dict):
 
     def __init__(self, wanted: np.ndarray):
         super().__init__()
-        self.wanted = wanted
+        self.wanted = wanted.tobytes()
 
     def __missing__(self, word: str) -> bool:
-        self[word] = found = bool(passes(self.wanted, np.array([_hash(word)], np.int64).view(np.uint64))[0])
+        self[word] = found = passes_one(self.wanted, crc32(word.encode()) << 32)
         return found
 
 
@@ -128,7 +129,7 @@ def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def add_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(map(_hash, b["term"].to_pylist()), pa.int64())], ["hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.array([crc32(t.encode()) << 32 for t in b["term"].to_pylist()], np.uint64).view(np.int64))], ["hash"])
 
     wanted = hash_filter(terms.mapInArrow(add_hash, "hash long"))
 
