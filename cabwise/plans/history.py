@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.text import normalised_code
-from cabwise.operators.curation import TRIP_COLUMNS
+from cabwise.operators.curation import TRIP_COLUMNS, current_versions
 from cabwise.operators.facts import amount_to_cents, cents_to_amount, month_of
 from cabwise.sources.catalog import replace_table
 from cabwise.sources.tables import TripTables
@@ -14,17 +16,18 @@ from cabwise.sources.tables import TripTables
 VERSION_VALUES = [c for c in TRIP_COLUMNS if c != "ingested_at"]
 
 
-def trip_version_history(trips: DataFrame) -> DataFrame:
+def trip_version_history(trips: DataFrame, columns: Sequence[str] = tuple(TRIP_COLUMNS)) -> DataFrame:
     """Every recorded version of every trip with the period in which it was the latest.
 
-    Exact repeats collapse inside each task before the shuffle.  A version is valid from
-    its own ``ingested_at`` until that of the trip's next one; the last one is current.
+    A version is valid from its own ``ingested_at`` until that of the trip's next one; the
+    last one is current.  Of exact repeats all but one are followed at once by a copy, so
+    they drop without a shuffle of their own.  ``columns`` (with trip_id and ingested_at)
+    are all that crosses the network.
     """
-    versions = trips.select(*TRIP_COLUMNS).dropDuplicates()
     following = F.lead("ingested_at").over(Window.partitionBy("trip_id").orderBy("ingested_at"))
-    return versions.withColumn("valid_to", following).select(
-        *VERSION_VALUES, F.col("ingested_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")
-    )
+    versions = trips.select(*columns).withColumn("valid_to", following).where("valid_to is null or valid_to > ingested_at")
+    values = [c for c in columns if c != "ingested_at"]
+    return versions.select(*values, F.col("ingested_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def trip_version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def month_close_restatement(trips: DataFrame) -> DataFrame:
     """
     close = F.add_months("month", 1).cast("timestamp_ntz")
     versions = (
-        trip_version_history(trips)
+        trip_version_history(trips, ["trip_id", "city_id", "date", "fare_amount", "ingested_at"])
         .where("date is not null")
         .select(normalised_code("city_id").alias("city_id"), month_of("date").alias("month"), "fare_amount", "valid_from", "valid_to", "is_current")
         .withColumn("at_close", (F.col("valid_from") < close) & (F.col("is_current") | (F.col("valid_to") >= close)))
@@ -100,7 +103,7 @@ def fare_outliers(records: DataFrame, times: int = 10) -> DataFrame:
     Fares are counted per city and amount first, so the median is read off running
     counts over distinct amounts and no task holds the fares of a whole city.
     """
-    latest = trip_version_history(records).where("is_current").withColumn("city_id", normalised_code("city_id"))
+    latest = current_versions(records).withColumn("city_id", normalised_code("city_id"))
     amounts = latest.where("fare_amount is not null").groupBy(F.col("city_id").alias("_city"), "fare_amount").count()
     by_city = Window.partitionBy("_city")
     running = amounts.select(
