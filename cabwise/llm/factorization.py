@@ -2,7 +2,8 @@
 
 The model scores a set of terms x as b + sum(w_i) + sum over pairs <v_i, v_j>; the pair sum
 costs linear time as half of (sum v)^2 - sum v^2 per factor. Terms are hashed into buckets;
-only buckets associated with the label take part, so noise words add nothing to long texts.
+buckets associated with the label take part, and the most even ones, which many texts have and
+many lack: those may matter in pairs only. So noise words add nothing to long texts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class FitSettings:
     hash_bits: int = 20
     max_terms: int = 4096
     min_chi2: float = 12.0
+    even_terms: int = 256
     factors: int = 8
     epochs: int = 12
     min_steps: int = 1000
@@ -156,11 +158,11 @@ def fit(
     # chi-square of the 2 x 2 table of term presence and label
     a, b, c, d = F.col("n1"), F.col("n0"), F.lit(float(n1)) - F.col("n1"), F.lit(float(n0)) - F.col("n0")
     chi2 = (a * d - b * c) ** 2 * float(n0 + n1) / ((a + b) * (c + d) * max(n1, 1.0) * max(n0, 1.0) + F.lit(1e-9))
-    top = (
-        counts.where("bucket >= 0").select("bucket", chi2.alias("chi2")).where(F.col("chi2") >= s.min_chi2)
-        .orderBy(F.desc("chi2"), "bucket").limit(s.max_terms)
-    )
-    buckets = np.array(sorted(r.bucket for r in top.collect()), np.int64)
+    terms = counts.where("bucket >= 0")
+    top = terms.select("bucket", chi2.alias("chi2")).where(F.col("chi2") >= s.min_chi2).orderBy(F.desc("chi2"), "bucket").limit(s.max_terms)
+    # a term can decide in a pair without any association of its own, if it splits the texts
+    even = terms.select("bucket", F.least(a + b, c + d).alias("less")).where("less > 0").orderBy(F.desc("less"), "bucket").limit(s.even_terms)
+    buckets = np.array(sorted({r.bucket for part in (top, even) for r in part.select("bucket").collect()}), np.int64)
     chosen = FactorizationMachine(word_terms, text_terms, s.hash_bits, buckets)
 
     def training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,3 +43,16 @@ def test_rejected_rows_go_and_others_keep_their_columns(labelled):
     kept = quality.drop_poor(docs, quality.fit(docs, labels))
     assert kept.schema == docs.schema
     assert kept.count() == labels.where("quality = 1").count()
+
+
+@pytest.mark.parametrize("rule", [lambda a, b: a != b, lambda a, b: a and b])
+def test_words_that_decide_only_as_a_pair(spark, rule):
+    """Two made-up words, each in half of the texts; which of them occur together makes the label."""
+    rows, labels = [], []
+    for i in range(4000):
+        a, b = i % 2 == 0, i // 2 % 2 == 0
+        rows.append((i, " ".join([prose(i, 30), "plimsoll" * a, "quandary" * b])))
+        labels.append((i, int(rule(a, b))))
+    docs, labels = documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = toxicity.score(docs, toxicity.fit(docs, labels)).join(labels, "doc_id").where("held_out").collect()
+    assert sum(r["predicted"] == r["toxic"] for r in scored) > 0.95 * len(scored)
