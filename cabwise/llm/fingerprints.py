@@ -19,13 +19,15 @@ from cabwise.llm.common import words_of
 
 #: Hashes in a fingerprint; texts with fewer phrases are compared exactly.
 HASHES = 128
+#: Longer words, such as whole sentences of scripts without blanks, are read byte by byte.
+LONGEST_WORD = 24
 
 
 def phrases(text: bytes) -> set[bytes]:
-    """The dictionary of a text. Texts that hardly have spaces are parsed by bytes, not words."""
+    """The dictionary of a text, whose units are words and the bytes of very long words."""
     units = words_of(text)
-    if 24 * len(units) < len(text):
-        units = [text[i : i + 1] for i in range(len(text))]
+    if units and max(map(len, units)) > LONGEST_WORD:
+        units = [u for w in units for u in ([w] if len(w) <= LONGEST_WORD else (w[i : i + 1] for i in range(len(w))))]
     seen: set[bytes] = set()
     phrase = b""
     for unit in units:
