@@ -10,10 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
-
 _LATIN = "a-zß-öø-įı-ɏ"
 # the split pattern of byte-level vocabularies
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -21,6 +20,8 @@ _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NOT_LETTERS = re.compile(rf"[0-9]|[^\s0-9{_LATIN}]+")
 _WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
+_TOUCHING = re.compile(rf"[^\s0-9{_LATIN}]{{2}}")
+_LETTERS = frozenset(c for c in map(chr, range(0x250)) if re.match(rf"[\s{_LATIN}]", c))
 #: Lower-cased text whose letters and numbers are certain: ASCII, Latin letters, common punctuation.
 _OTHERS = re.compile(rf"[^\n -~{_LATIN}«»¡¿£§©°‐-‧€]")
 #: Characters encoded at once.
@@ -101,7 +102,7 @@ class PieceEncoder:
             return b""
         ready = None if self.bpe is None or any(s in text for s in self.specials) else self._with_ends(text) if self.folds else text
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids if ready is None else self.bpe.encode_ordinary(ready)
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     @staticmethod
     def _with_ends(text: str) -> str | None:
@@ -111,4 +112,9 @@ class PieceEncoder:
             return None
         if "'" in text:
             return _WORDS.sub(r"\g<0> ", text).replace("\n", " ")
-        return _NOT_LETTERS.sub(r" \g<0> ", text).replace("\n", " ") + " "
+        if _TOUCHING.search(text):  # punctuation in a row is one word
+            text = _NOT_LETTERS.sub(r" \g<0> ", text)
+        else:
+            for mark in set(text) - _LETTERS:
+                text = text.replace(mark, f" {mark} ")
+        return text.replace("\n", " ") + " "
