@@ -135,7 +135,7 @@ def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
-        known = _Wanted(wanted)
+        known, some = _Wanted(wanted), bool(wanted.any())
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
@@ -143,7 +143,7 @@ def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
         for b in batches:
             for text in b["text"].to_pylist():
                 counts[""] += 1
-                if text and wanted.any():
+                if text and some:
                     counts.update(filter(known.__getitem__, {w.lower() for w in set(WORD.findall(text))}))
             if len(known) > 300_000:
                 known.clear()
