@@ -25,9 +25,11 @@ def normalise(trips: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(records: DataFrame) -> DataFrame:
+def current_versions(records: DataFrame, *more: str) -> DataFrame:
     """One row per non-null ``trip_id``: its record with the latest ``ingested_at``.
 
+    Columns named in ``more`` are kept besides those of a trip.
+
     Ties on ``ingested_at`` are broken by every other column, so the same record wins
     on every run.  Spark plans ``row_number() == 1`` as a group limit applied inside
     each task before the shuffle and again after it, so however many copies one trip
@@ -38,7 +40,7 @@ def current_versions(records: DataFrame) -> DataFrame:
     ranked = records.where(F.col("trip_id").isNotNull()).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("trip_id").orderBy(*order))
     )
-    return ranked.where(F.col("_rank") == 1).select(*TRIP_COLUMNS)
+    return ranked.where(F.col("_rank") == 1).select(*TRIP_COLUMNS, *more)
 
 
 def rejection_reason(cities: DataFrame, calendar: DataFrame, records: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 ``trips_curated`` / ``trips_quarantine`` build the clean table from all raw records.
 ``merge_trip_batch`` keeps a versioned trip state current one batch at a time: the
-state holds every trip's current version with its rejection reason (null when valid),
-so the clean table and the quarantine are two filters of one atomically committed
-table, and folding batches in any order and size ends equal to curating everything at
-once.  ``fold_facts_batch`` does the same for the additive city-month facts.
+state holds trip versions with their rejection reason (null when valid), so the clean
+table and the quarantine are two filters of one atomically committed table, and merging
+batches in any order and size ends equal to curating everything at once.  ``fold_facts_batch`` does the same for the additive city-month facts.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from cabwise.operators.curation import (
 from cabwise.operators.facts import month_of, rollup, stored, trip_facts, MEASURE_TYPES, MEASURES
 from cabwise.plans.reports import monthly_target_scorecard
 from cabwise.sources.catalog import ensure_namespace, replace_table, table_name
-from cabwise.sources.snapshots import Commit, SnapshotTable
+from cabwise.sources.snapshots import PART_COLUMN, Commit, SnapshotTable
 from cabwise.sources.tables import TripTables
 
 log = logging.getLogger(__name__)
@@ -38,6 +37,8 @@ log = logging.getLogger(__name__)
 TRIPS_NAMESPACE = "trips"
 # raw_key tells apart records without a trip id that differ only before their codes are normalised.
 STATE_SCHEMA = T.StructType(schemas.TRIPS.fields + [T.StructField("raw_key", T.LongType()), T.StructField("reason", T.StringType())])
+#: What the partition names of batches start with until they are settled in the trip months.
+ASIDE = "batch-"
 FACT_KEYS = ["city_id", "month"]
 FACTS_SCHEMA = T.StructType(
     [T.StructField("city_id", T.StringType()), T.StructField("month", T.DateType())]
@@ -174,7 +175,7 @@ def monthly_target_scorecard_curated_job(spark: SparkSession, source_dir: str) -
 
 
 def trip_state(spark: SparkSession, root: str) -> SnapshotTable:
-    """The versioned trip state at ``root``: current versions with reasons, by trip month."""
+    """The versioned trip state at ``root``: trip versions with reasons, by trip month or in a batch set aside."""
     return SnapshotTable(spark, root, STATE_SCHEMA, month_of("date"))
 
 
@@ -185,54 +186,69 @@ def merge_trip_batch(
     calendar: DataFrame,
     batch_id: int | None = None,
 ) -> Commit | None:
-    """Fold a batch of raw trip records into the trip state and commit a new version.
+    """Add a batch of raw trip records to the trip state and commit a new version.
 
-    For each trip in the batch, its latest record replaces the stored version when it is
-    later; the new current version is then re-validated, so a trip whose correction is
-    invalid moves to the quarantine.  Only the trip months that hold a new or an old
-    version of a batch trip are rewritten.  A batch whose id is not above the last
-    committed one was already folded in and is skipped.  Returns the new commit.
+    The batch's own current versions are validated and set aside; no stored trip is read
+    or written, so the cost follows the batch.  Readers put the latest version of each
+    trip first (``state_versions``), and ``settle_batches`` moves what was set aside into
+    the trip months from time to time.  A batch whose id is not above the last committed
+    one was already merged and is skipped.  Returns the new commit.
     """
     base = state.latest()
     if base is not None and batch_id is not None and base.batch_id is not None and batch_id <= base.batch_id:
         return None
     without_id = batch.where(F.col("trip_id").isNull()).withColumn("raw_key", F.xxhash64(*TRIP_COLUMNS)).distinct()
     none = F.lit(None).cast("long")
-    incoming = current_versions(normalise(batch)).withColumn("raw_key", none).unionByName(normalise(without_id)).persist()
-    try:
-        return _merge_current(state, incoming, cities, calendar, base, batch_id)
-    finally:
-        incoming.unpersist()
+    incoming = current_versions(normalise(batch)).withColumn("raw_key", none).unionByName(normalise(without_id))
+    version = base.version + 1 if base else 0
+    return state.commit(rejection_reason(cities, calendar, incoming), set(), batch_id, base, aside=f"{ASIDE}{version:012d}")
 
 
-def _merge_current(
-    state: SnapshotTable, incoming: DataFrame, cities: DataFrame, calendar: DataFrame, base: Commit | None, batch_id: int | None
-) -> Commit | None:
-    """Fold a batch's own current versions into the months that they or their earlier versions are in."""
+def _set_aside(commit: Commit | None) -> set[str]:
+    """Partitions of batches not yet settled."""
+    return {k for k in (commit.parts if commit else {}) if k.startswith(f"{PART_COLUMN}={ASIDE}")}
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    """The current version of each trip among stored versions, and every distinct id-less record."""
+    return current_versions(records, "raw_key", "reason").unionByName(records.where(F.col("trip_id").isNull()).distinct())
+
+
+def state_versions(state: SnapshotTable) -> DataFrame:
+    """The current version of every trip with its rejection reason, null when valid."""
+    head = state.latest()
+    return _latest(state.read(commit=head)) if _set_aside(head) else state.read(commit=head)
+
+
+def settle_batches(state: SnapshotTable) -> Commit | None:
+    """Move all batches set aside into the trip months and commit; None if there are none.
+
+    Only the months that hold a new or an earlier version of a batch's trips are
+    rewritten.  Stored trips are searched once for all batches, by id and date alone.
+    """
+    base = state.latest()
+    aside = _set_aside(base)
+    if not aside:
+        return None
     key = state.part_key().alias("key")
+    incoming = state.read(sorted(aside), commit=base)
     touched = incoming.select(key)
-    if base is not None:
-        stored_versions = state.read(commit=base).select("trip_id", "date")
-        earlier = stored_versions.join(incoming.select("trip_id").distinct(), "trip_id", "left_semi")
-        touched = touched.unionByName(earlier.select(key))
-    affected = {r["key"] for r in touched.distinct().collect()}
-    if not affected:
-        return None
-    records = state.read(sorted(affected), commit=base).select(*incoming.columns).unionByName(incoming)
-    none = F.lit(None).cast("long")
-    current = current_versions(records).withColumn("raw_key", none).unionByName(records.where(F.col("trip_id").isNull()).distinct())
-    classified = rejection_reason(cities, calendar, current)
-    return state.commit(classified, affected, batch_id, base)
+    if months := sorted(set(base.parts) - aside):
+        touched = touched.unionByName(
+            state.read(months, commit=base).select("trip_id", "date").join(incoming.select("trip_id").distinct(), "trip_id", "left_semi").select(key)
+        )
+    replaced = aside | {r["key"] for r in touched.distinct().collect()}  # one row per trip month
+    return state.commit(_latest(state.read(sorted(replaced), commit=base)), replaced, base.batch_id, base)
 
 
 def state_curated(state: SnapshotTable) -> DataFrame:
     """The clean trip table of the current state."""
-    return curated_trips(state.read())
+    return curated_trips(state_versions(state))
 
 
 def state_quarantine(state: SnapshotTable) -> DataFrame:
     """The quarantined records of the current state."""
-    return quarantined_trips(state.read())
+    return quarantined_trips(state_versions(state))
 
 
 # --- batch-by-batch city-month facts --------------------------------------------------

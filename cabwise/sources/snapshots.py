@@ -99,15 +99,20 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, changed: DataFrame, replaced: set[str], batch_id: int | None, base: Commit | None) -> Commit:
+    def commit(
+        self, changed: DataFrame, replaced: set[str], batch_id: int | None, base: Commit | None, aside: str | None = None
+    ) -> Commit:
         """Write ``changed`` as the new content of partitions ``replaced`` and commit.
 
         Partitions in ``replaced`` with no rows in ``changed`` disappear; all other
-        partitions of ``base`` are kept as they are.
+        partitions of ``base`` are kept as they are. With ``aside``, all rows go to a
+        partition of that name instead of those they belong to.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows = changed.select(*[f.name for f in self.schema.fields], self.part_key().alias("_key"))
-        rows = rows.withColumn(PART_COLUMN, F.regexp_extract("_key", f"^{PART_COLUMN}=(.*)$", 1)).drop("_key").hint("rebalance", F.col(PART_COLUMN))
+        part = F.coalesce(self.partition.cast("string"), F.lit(NULL_PART)) if aside is None else F.lit(aside)
+        rows = changed.select(*[f.name for f in self.schema.fields], part.alias(PART_COLUMN))
+        if aside is None:
+            rows = rows.hint("rebalance", F.col(PART_COLUMN))
         rows.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(folder)
         # The partition folders that received rows, from the file listing alone: no data is read.
         written = {unquote(path.rsplit("/", 1)[0]) for path in self.spark.read.schema(self.schema).parquet(folder).inputFiles()}

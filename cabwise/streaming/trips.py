@@ -4,9 +4,10 @@ Two continuous pipelines, both restartable from their checkpoint:
 
 - **Ingestion** (``start_trip_ingest``): each micro-batch of raw records is merged into
   the versioned trip state (``cabwise.plans.curation.merge_trip_batch``), so the clean
-  trip table and the quarantine stay current; the daily city counts are then refreshed
-  for exactly the trip months whose state changed, so late records and corrections
-  replace their earlier contribution.
+  trip table and the quarantine stay current at a cost that follows the micro-batch.
+  Every so many micro-batches the daily city counts are refreshed for exactly the trip
+  months whose state changed, so late records and corrections replace their earlier
+  contribution.
 - **Live facts** (``start_live_facts``): Spark's stateful aggregation keeps additive
   measures per city and day over all raw records (no watermark, so late rows are never
   dropped; the state is bounded by cities times days).  Every micro-batch upserts the
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabwise import schemas
 from cabwise.operators.curation import curated_trips
 from cabwise.operators.facts import MEASURE_TYPES, MEASURES, month_of, trip_measures
-from cabwise.plans.curation import merge_trip_batch, trip_state
+from cabwise.plans.curation import merge_trip_batch, settle_batches, trip_state
 from cabwise.sources.snapshots import SnapshotTable
 
 DAILY_SCHEMA = T.StructType(
@@ -64,11 +65,12 @@ def daily_counts_table(spark: SparkSession, root: str) -> SnapshotTable:
 
 
 def refresh_daily_counts(state: SnapshotTable, daily: SnapshotTable) -> None:
-    """Bring the daily counts up to the state's latest version.
+    """Settle the batches merged since the last time and bring the daily counts up to them.
 
     The daily table records which state version it reflects; only trip months whose
     state folder changed since then are recounted.
     """
+    settle_batches(state)
     head = state.latest()
     if head is None:
         return
@@ -96,14 +98,19 @@ def start_trip_ingest(
     daily_root: str | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    refresh_every: int = 24,
 ) -> StreamingQuery:
-    """Merge each micro-batch of raw records into the trip state (and daily counts)."""
+    """Merge each micro-batch of raw records into the trip state.
+
+    With ``daily_root``, every ``refresh_every``-th micro-batch also brings the daily counts
+    up to date; ``refresh_daily_counts`` does so at any time between runs of the stream.
+    """
     state = trip_state(spark, state_root)
     daily = daily_counts_table(spark, daily_root) if daily_root else None
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         merge_trip_batch(state, batch, cities, calendar, batch_id)
-        if daily is not None:
+        if daily is not None and (batch_id + 1) % refresh_every == 0:
             refresh_daily_counts(state, daily)
 
     writer = (

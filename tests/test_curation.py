@@ -70,6 +70,30 @@ def test_merge_in_batches_equals_full_curation_and_is_idempotent(spark):
     )
 
 
+def test_settled_batches_equal_full_curation_and_leave_other_months_alone(spark):
+    cities, calendar = _dims(spark)
+    # Made-up corrections: T1 moves to February, T9 stays alone in March.
+    records = _records(spark).unionByName(
+        B.trips(spark, [{"trip_id": "T1", "date": "2024-02-03", "ingested_at": "2024-02-05 10:00:00"}, {"trip_id": "T9", "date": "2024-03-03", "ingested_at": "2024-01-01 10:00:00"}])
+    )
+    state = _state(spark)
+    cut = F.col("ingested_at") < F.lit("2024-01-11 00:00:00").cast("timestamp_ntz")
+    assert curation.settle_batches(state) is None
+    for batch_id, batch in enumerate([records.where(cut), records.where(~cut)]):
+        before = state.latest()
+        curation.merge_trip_batch(state, batch, cities, calendar, batch_id)
+        if before:  # a merge rewrites nothing that is stored
+            assert before.parts.items() <= state.latest().parts.items()
+        settled = curation.settle_batches(state)
+        if before:
+            same = {k for k, p in settled.parts.items() if before.parts.get(k) == p}
+            assert same == {"snapshot_part=2024-03-01"}
+    full = curate(records, cities, calendar)
+    assert sorted(map(tuple, curation.state_curated(state).collect())) == sorted(map(tuple, curated_trips(full).collect()))
+    assert sorted(map(tuple, curation.state_quarantine(state).collect()), key=repr) == sorted(map(tuple, quarantined_trips(full).collect()), key=repr)
+    assert curation.merge_trip_batch(state, records, cities, calendar, 1) is None
+
+
 def test_stopped_merge_leaves_previous_version(spark):
     cities, calendar = _dims(spark)
     records = _records(spark)

@@ -59,14 +59,17 @@ def test_ingest_across_a_restart_equals_curating_everything(spark):
     landing, state_root, checkpoint = f"{root}/landing", f"{root}/state", f"{root}/checkpoint"
     first, later = _first_arrivals(spark), _later_arrivals(spark)
     for records in (first, later):
-        records.write.mode("append").parquet(landing)
-        _run(streaming.start_trip_ingest(spark, landing, state_root, checkpoint, cities, calendar, f"{root}/daily"))
+        records.coalesce(2).write.mode("append").parquet(landing)
+        _run(streaming.start_trip_ingest(spark, landing, state_root, checkpoint, cities, calendar, f"{root}/daily", refresh_every=2))
     everything = first.unionByName(later)
     expected = curate(everything, cities, calendar)
     state = curation.trip_state(spark, state_root)
     assert _sorted(curation.state_curated(state)) == _sorted(curated_trips(expected))
     assert _sorted(curation.state_quarantine(state)) == _sorted(quarantined_trips(expected))
-    daily = streaming.daily_counts_table(spark, f"{root}/daily").read()
+    daily = streaming.daily_counts_table(spark, f"{root}/daily")
+    assert daily.latest() is not None  # refreshed while the stream ran
+    streaming.refresh_daily_counts(state, daily)
+    daily = daily.read()
     clean = curated_trips(expected)
     counts = clean.groupBy("city_id", "date").agg(
         F.count("trip_id").cast("bigint").alias("trip_count"),
@@ -81,7 +84,7 @@ def test_live_facts_equal_a_batch_aggregate_after_a_restart(spark):
     first, later = _first_arrivals(spark), _later_arrivals(spark)
     published = []
     for records in (first, later):
-        records.write.mode("append").parquet(landing)
+        records.coalesce(2).write.mode("append").parquet(landing)
         _run(streaming.start_live_facts(spark, landing, facts_root, checkpoint, lambda facts: published.append(1)))
     facts = streaming.day_facts_table(spark, facts_root).read()
     expected = trip_facts(first.unionByName(later), ["city_id", "date"])
