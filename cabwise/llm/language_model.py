@@ -21,7 +21,7 @@ from cabwise.llm.common import id_remainder, read_documents, staged
 
 #: At most so many of the most frequent grams are looked up by every task; all others are joined.
 COMMON_GRAMS = 1 << 21
-#: Different grams that one task turns into a part of the byte model, on average.
+#: Different grams that one task turns into a part of the byte model, on average, and most that may share two bytes there.
 PART_GRAMS = 1 << 18
 #: Most frequent words, looked up by every task; all others are joined.
 COMMON_WORDS = 1 << 18
@@ -96,10 +96,18 @@ def gram_scores(wanted: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
 
     The byte model is learned from all ``grams`` (gram, n) and never stands in one place:
     what it takes to score a gram, but for counts of single bytes and pairs, comes from
-    grams with the same two bytes before the last. ``wanted`` (gram) has no gram twice.
+    grams with the same two bytes before the last. Where very many grams share these two,
+    three bytes are used, and counts of three bytes are handed over too. ``wanted`` (gram)
+    has no gram twice.
     """
-    pairs = grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()  # 2^16 at most
-    pairs = _summed(pairs["gram"].to_numpy(), pairs["n"].to_numpy(), 2)
+    # the byte sequences of length three that occur in UTF-8 text: 2^24 at the very most
+    triples = grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFFFF)).alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow().sort_by("gram")
+    codes, n, kinds = (triples[c].to_numpy() for c in ("gram", "n", "kinds"))
+    pairs = _summed(codes, n, 2)
+    middles, at = np.unique(codes >> 8, return_inverse=True)
+    crowded = middles[np.bincount(at, kinds, len(middles)) > PART_GRAMS]
+    shared = np.isin(codes >> 8, crowded)
+    shared = codes[shared], n[shared]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(b["gram"].to_numpy(), b["n"].to_numpy()) for b in batches]
@@ -109,12 +117,17 @@ def gram_scores(wanted: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
         asked = codes[n == 0]
         if len(asked):
             own = codes[n > 0], n[n > 0]
-            model = ByteModel([_summed(*pairs, 1), pairs, *(_summed(*own, k + 1) for k in range(2, ORDER + 1))])
+            short, times = _summed(*own, 3)
+            alone = ~np.isin(short >> 8, crowded)
+            short, times = np.append(short[alone], shared[0]), np.append(times[alone], shared[1])
+            order = np.argsort(short)
+            model = ByteModel([_summed(*pairs, 1), pairs, (short[order], times[order]), *(_summed(*own, k + 1) for k in range(3, ORDER + 1))])
             yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(model.score_codes(asked))], ["gram", "log"])
 
     rows = grams.select("gram", "n").union(wanted.select("gram", F.lit(0).cast("long").alias("n")))
     middle = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    return rows.repartition(parts, middle).mapInArrow(run, "gram long, log double")
+    longer = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFFFF))
+    return rows.repartition(parts, middle, F.when(middle.isin(crowded.tolist()), longer)).mapInArrow(run, "gram long, log double")
 
 
 def _least_common(grams: DataFrame) -> tuple[int, int]:

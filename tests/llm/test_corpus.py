@@ -90,9 +90,10 @@ def test_byte_model_is_a_distribution(spark):
         assert sum(10 ** logs[(int.from_bytes(c, "big") << 8) + b] for b in range(256)) == pytest.approx(1, abs=0.02)
 
 
-@pytest.mark.parametrize("common", [1 << 21, 100, 0])
-def test_byte_scores_equal_brute_force(spark, monkeypatch, common):
+@pytest.mark.parametrize(("common", "crowd"), [(1 << 21, 1 << 18), (100, 20), (0, 1 << 18)])
+def test_byte_scores_equal_brute_force(spark, monkeypatch, common, crowd):
     monkeypatch.setattr(language_model, "COMMON_GRAMS", common)
+    monkeypatch.setattr(language_model, "PART_GRAMS", crowd)  # at 20, many pairs of bytes are split by a third
     texts = [(i, t) for i, t in ODD if i != 5] + [(i, prose(i, 30)) for i in range(100, 140)] + [(i, f"Zebra {i} \u00fc?") for i in range(200, 230)]
     followers = defaultdict(Counter)
 
