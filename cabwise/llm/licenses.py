@@ -54,6 +54,20 @@ GNU_FORMS = [
     "gnu {name} public license version {version} {title}",
 ]
 
+#: What stands before the short name of a GNU licence that applies.
+SHORT_FORMS = ["licensed under", "licensed under the", "released under", "released under the", "license"]
+
+#: Licences often given together on one line, in either order: (name, label) of both. The first one is found by a notice of its own.
+DUAL_LICENSES = [
+    (("apache 2 0", "apache-2"), ("mit", "mit")),
+    (("apache 2 0", "apache-2"), ("bsd 3 clause", "bsd")),
+    (("gpl 2 0", "gpl-2"), ("mit", "mit")),
+    (("gpl 2 0 only", "gpl-2"), ("mit", "mit")),
+    (("gpl 2 0 or later", "gpl-2"), ("mit", "mit")),
+    (("gpl 2 0", "gpl-2"), ("bsd 3 clause", "bsd")),
+    (("gpl 2 0", "gpl-2"), ("bsd 2 clause", "bsd")),
+]
+
 #: Notices that must stand whole, from file headers and the opening of licence texts: (words, label).
 WHOLE_NOTICES = [
     *((form.format(name=name, version=version, title=title), label) for name, label, version, title in GNU_LICENSES for form in GNU_FORMS),
@@ -73,6 +87,10 @@ WHOLE_NOTICES = [
         ("apache 2 0", "apache-2"), ("mit", "mit"), ("bsd", "bsd"), ("mpl", "mpl"), ("isc", "isc"), ("epl 1 0", "epl-1"), ("epl 2 0", "epl-2"), ("bsl 1 0", "boost-1"),
         ("unlicense", "unlicense"), ("cc0 1 0", "cc0"),
     ]),
+    *((f"{bare} {version}", label) for version, label in [("gplv2", "gpl-2"), ("gplv3", "gpl-3"), ("lgplv2 1", "lgpl-2.1"), ("lgplv3", "lgpl-3"), ("agplv3", "agpl-3")] for bare in SHORT_FORMS),
+    *((f"gnu lesser general public license v{version}", label) for version, label in [("2 1", "lgpl-2.1"), ("3", "lgpl-3")]),
+    *((f"license {name}", label) for name, label in [("bsd 3 clause", "bsd"), ("bsd 2 clause", "bsd"), ("apache 2 0", "apache-2")]),
+    *((f"{first} {word} {second}", label) for a, b in DUAL_LICENSES for (first, _), (second, label) in ((a, b), (b, a)) for word in ("or", "and")),
 ]
 
 #: Rare words under which each notice is indexed.

@@ -36,9 +36,10 @@ def brute(text: str | None) -> tuple[int, int, list[str]]:
     return len(w), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("per_automaton", [200_000, 30])
-def test_shared_passages_equal_brute_force(spark, monkeypatch, per_automaton):
-    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", per_automaton)
+@pytest.mark.parametrize(("per_automaton", "per_task"), [(1_000_000, 2_000), (100, 2)])
+def test_shared_passages_equal_brute_force(spark, monkeypatch, per_automaton, per_task):
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", per_automaton)
+    monkeypatch.setattr(decontamination, "SLICE", per_task)
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     rows = decontamination.find_passages(documents(spark, TEXTS), items).collect()
     got = sorted((r["text"] or "", r["n_words"], sum(s["b"] - s["a"] for s in r["spans"]), r["items"]) for r in rows)
@@ -92,10 +93,16 @@ def test_headers_and_titles_of_common_licences(spark):
         "// SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
         "refer to the ordinary GNU General Public License, version 2, instead of to this License": "",
         "Use of this source code is governed by a BSD-style license": "bsd",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+        "SPDX-License-Identifier: (GPL-2.0 OR BSD-3-Clause)": "bsd,gpl-2",
+        "Licensed under GPLv3": "gpl-3",
+        "License: BSD-3-Clause": "bsd",
     }
-    rows = [(i, f"int a;\n{t}\nint b;") for i, t in enumerate(expected)] + [(99, header.format(";", "Lesser General", ";", "2.1"))]
+    rows = [(i, f"int a;\n{t}\nint b;") for i, t in enumerate(expected)] + [(99, header.format(";", "Lesser General", ";", "2.1")), (98, "GNU Lesser General Public License v2.1")]
     got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(documents(spark, rows)).collect()}
     assert [got[i] for i in range(len(expected))] == list(expected.values())
+    assert "lgpl-2.1" in got[98].split(",")
     assert "lgpl-2.1" in got[99].split(",") and "gpl-2" not in got[99].split(",")
 
 
