@@ -47,13 +47,17 @@ DAY_FACTS_SCHEMA = T.StructType(
 )
 
 
-def trip_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw trip records arriving as Parquet files under ``source_path``, declared schema."""
-    return (
-        spark.readStream.schema(schemas.TRIPS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
-    )
+def trip_stream(
+    spark: SparkSession, source_path: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw trip records arriving as Parquet files under ``source_path``, declared schema.
+
+    A micro-batch takes so many files or, with ``max_bytes_per_trigger``,
+    files of about that size in all. Every micro-batch has a fixed cost, so prefer the
+    latter where many small files arrive.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schemas.TRIPS).option(*limit).parquet(source_path)
 
 
 # --- ingestion and daily counts --------------------------------------------------------
@@ -99,6 +103,7 @@ def start_trip_ingest(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     refresh_every: int = 24,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch of raw records into the trip state.
 
@@ -114,7 +119,7 @@ def start_trip_ingest(
             refresh_daily_counts(state, daily)
 
     writer = (
-        trip_stream(spark, source_path, max_files_per_trigger)
+        trip_stream(spark, source_path, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
     )
@@ -156,11 +161,12 @@ def start_live_facts(
     publish: Callable[[DataFrame], None] | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep per city and day measures of all raw records current; after each
     micro-batch call ``publish`` with the current fact table."""
     table = day_facts_table(spark, facts_root)
-    measures = trip_stream(spark, source_path, max_files_per_trigger).groupBy(*DAY_KEYS).agg(*trip_measures())
+    measures = trip_stream(spark, source_path, max_files_per_trigger, max_bytes_per_trigger).groupBy(*DAY_KEYS).agg(*trip_measures())
 
     def fold(updates: DataFrame, batch_id: int) -> None:
         updates = updates.persist()  # used more than once; the aggregation behind it runs once

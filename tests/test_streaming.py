@@ -91,3 +91,26 @@ def test_live_facts_equal_a_batch_aggregate_after_a_restart(spark):
     columns = expected.columns
     assert _sorted(facts.select(*columns)) == _sorted(expected.select(*[F.col(c).cast(facts.schema[c].dataType) for c in columns]))
     assert published
+
+
+def _many_small_files(spark, landing: str) -> DataFrame:
+    records = _first_arrivals(spark).unionByName(_later_arrivals(spark))
+    for _ in range(3):
+        records.repartition(4).write.mode("append").parquet(landing)
+    return records.unionByName(records).unionByName(records)
+
+
+def test_live_facts_take_many_small_files_in_one_micro_batch(spark):
+    root = f"{shared_root(spark)}/streaming-tests/{uuid.uuid4().hex}"
+    everything = _many_small_files(spark, f"{root}/landing")
+    published = []
+    _run(
+        streaming.start_live_facts(
+            spark, f"{root}/landing", f"{root}/facts", f"{root}/checkpoint", lambda facts: published.append(1), max_bytes_per_trigger=1 << 20
+        )
+    )
+    assert published == [1]
+    facts = streaming.day_facts_table(spark, f"{root}/facts").read()
+    assert {(r["city_id"], r["date"], r["trips"]) for r in facts.collect()} == {
+        (r["city_id"], r["date"], r["trips"]) for r in trip_facts(everything, ["city_id", "date"]).collect()
+    }
