@@ -114,3 +114,17 @@ def test_live_facts_take_many_small_files_in_one_micro_batch(spark):
     assert {(r["city_id"], r["date"], r["trips"]) for r in facts.collect()} == {
         (r["city_id"], r["date"], r["trips"]) for r in trip_facts(everything, ["city_id", "date"]).collect()
     }
+
+
+def test_ingest_takes_many_small_files_in_one_micro_batch(spark):
+    cities, calendar = B.cities(spark, [("AA01", "Alpha")]), B.calendar(spark, "2024-01-01", "2024-04-30")
+    root = f"{shared_root(spark)}/streaming-tests/{uuid.uuid4().hex}"
+    everything = _many_small_files(spark, f"{root}/landing")
+    _run(
+        streaming.start_trip_ingest(
+            spark, f"{root}/landing", f"{root}/state", f"{root}/checkpoint", cities, calendar, max_bytes_per_trigger=1 << 20
+        )
+    )
+    state = curation.trip_state(spark, f"{root}/state")
+    assert state.latest().version == 0
+    assert _sorted(curation.state_curated(state)) == _sorted(curated_trips(curate(everything, cities, calendar)))
