@@ -28,6 +28,8 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 NO_LANGUAGE = "und"
 #: Bytes of text handled at once, and rows a task sorts at once.
 CHUNK, SORTED_ROWS = 4_000_000, 200_000
+#: Words of a language that a task remembers as rare, so as not to look them up again.
+STRANGERS = 100_000
 
 _BREAK = b"\xff"  # stands between pieces; UTF-8 never uses it
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -43,15 +45,17 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     """The words of a batch, language by language and a bounded number of bytes at a time."""
     held: dict[str, list[bytes]] = {}
     sizes: Counter[str] = Counter()
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-        if text:
-            held.setdefault(lang, []).append(text)
-            sizes[lang] += len(text)
-            if sizes[lang] > CHUNK:
-                yield lang, _words(held.pop(lang))
-                del sizes[lang]
-    for lang, texts in held.items():
-        yield lang, _words(texts)
+    for start in range(0, batch.num_rows, 256):  # a batch may be large: copy few of its texts at a time
+        rows = batch.slice(start, 256)
+        for lang, text in zip(rows["lang"].to_pylist(), rows["text"].cast(pa.binary()).to_pylist()):
+            if text:
+                held.setdefault(lang, []).append(text)
+                sizes[lang] += len(text)
+                if sizes[lang] > CHUNK:
+                    yield lang, _words(held.pop(lang))
+                    del sizes[lang]
+    for lang in list(held):
+        yield lang, _words(held.pop(lang))
 
 
 def word_hash(lang: str, word: bytes) -> int:
@@ -63,7 +67,7 @@ class FrequentWords(dict):
 
     def __init__(self, lang: str, frequent: np.ndarray):
         super().__init__({_BREAK: 0})
-        self.lang, self.frequent = lang, frequent.tobytes()
+        self.lang, self.frequent = lang, memoryview(frequent).cast("B")  # one bitmap for all languages
         self.words, self.hashes = [b""], [0]
 
     def __missing__(self, word: bytes) -> int:
@@ -78,7 +82,7 @@ class FrequentWords(dict):
 
     def forget_others(self) -> None:
         """Make room once many words are held: only those that may be frequent stay."""
-        if len(self) > 400_000:
+        if len(self) - len(self.words) > STRANGERS:
             kept = [(w, i) for w, i in self.items() if i]
             self.clear()
             self.update([(_BREAK, 0), *kept])
@@ -99,6 +103,18 @@ def _summed(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def add_counts(keys: np.ndarray, sums: np.ndarray, new: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ``keys`` with their ``sums`` after adding ``n`` for the sorted, different keys ``new``.
+
+    Only what is new moves the others, so a task never holds more than two copies of them.
+    """
+    at = np.searchsorted(keys, new)
+    known = at < len(keys)
+    known[known] = keys[at[known]] == new[known]
+    sums[at[known]] += n[known]
+    return np.insert(keys, at[~known], new[~known]), np.insert(sums, at[~known], n[~known])
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word occurs in each language: (lang, word, n)."""
 
@@ -139,8 +155,7 @@ def _frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame
                 at = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
                 found = _pair_hashes(np.array(numbers.hashes, np.uint64)[at])[(at[:-1] > 0) & (at[1:] > 0)]
                 new, n = np.unique(found, return_counts=True)
-                pairs, where = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
+                pairs, counts = add_counts(pairs, counts, new, n)
                 numbers.forget_others()
                 if len(pairs) > 3_000_000:
                     yield rows()

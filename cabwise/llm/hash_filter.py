@@ -23,7 +23,7 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def passes_one(bitmap: bytes, unsigned: int) -> bool:
+def passes_one(bitmap: bytes | memoryview, unsigned: int) -> bool:
     """The same for one hash and the bytes of a bitmap."""
     place = unsigned >> (64 - BITS)
     return bool(bitmap[place >> 3] >> (place & 7) & 1)

@@ -74,3 +74,15 @@ def test_prefix_sums_equal_counting():
             expected[tuple(row[:k])] += times
     got = {tuple(rows[i, :k].tolist()): total for i, k, total in collocations.frequent_prefixes(rows, n, 30)}
     assert got == {k: v for k, v in expected.items() if v >= 30}
+
+
+def test_counts_add_up_in_place_and_languages_share_one_bitmap():
+    r = np.random.default_rng(3)
+    keys, sums, expected = np.zeros(0, np.uint64), np.zeros(0, np.int64), Counter()
+    for _ in range(6):
+        found = r.integers(0, 90, 70).astype(np.uint64)
+        expected.update(found.tolist())
+        keys, sums = collocations.add_counts(keys, sums, *np.unique(found, return_counts=True))
+    assert list(zip(keys.tolist(), sums.tolist())) == sorted(expected.items())
+    bitmap = np.zeros(1 << 21, np.int64)
+    assert all(np.shares_memory(np.asarray(collocations.FrequentWords(lang, bitmap).frequent), bitmap) for lang in ("en", "de"))
