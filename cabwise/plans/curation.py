@@ -188,8 +188,8 @@ def merge_trip_batch(
 ) -> Commit | None:
     """Add a batch of raw trip records to the trip state and commit a new version.
 
-    The batch's own current versions are validated and set aside; no stored trip is read
-    or written, so the cost follows the batch.  Readers put the latest version of each
+    Each record is normalised, validated and set aside where it is read: the batch is not
+    shuffled, and no stored trip is read or written.  Readers put the latest version of each
     trip first (``state_versions``), and ``settle_batches`` moves what was set aside into
     the trip months from time to time.  A batch whose id is not above the last committed
     one was already merged and is skipped.  Returns the new commit.
@@ -197,9 +197,7 @@ def merge_trip_batch(
     base = state.latest()
     if base is not None and batch_id is not None and base.batch_id is not None and batch_id <= base.batch_id:
         return None
-    without_id = batch.where(F.col("trip_id").isNull()).withColumn("raw_key", F.xxhash64(*TRIP_COLUMNS)).distinct()
-    none = F.lit(None).cast("long")
-    incoming = current_versions(normalise(batch)).withColumn("raw_key", none).unionByName(normalise(without_id))
+    incoming = normalise(batch.withColumn("raw_key", F.when(F.col("trip_id").isNull(), F.xxhash64(*TRIP_COLUMNS))))
     version = base.version + 1 if base else 0
     return state.commit(rejection_reason(cities, calendar, incoming), set(), batch_id, base, aside=f"{ASIDE}{version:012d}")
 
@@ -210,8 +208,14 @@ def _set_aside(commit: Commit | None) -> set[str]:
 
 
 def _latest(records: DataFrame) -> DataFrame:
-    """The current version of each trip among stored versions, and every distinct id-less record."""
-    return current_versions(records, "raw_key", "reason").unionByName(records.where(F.col("trip_id").isNull()).distinct())
+    """The current version of each trip among stored versions, and every distinct id-less record.
+
+    The versions of a trip are brought together before they are ranked.  Most trips have
+    one, so ranking within each task first would sort all stored trips once more, and
+    larger shares of them than a task's memory holds.
+    """
+    together = records.where(F.col("trip_id").isNotNull()).repartition("trip_id")
+    return current_versions(together, "raw_key", "reason").unionByName(records.where(F.col("trip_id").isNull()).distinct())
 
 
 def state_versions(state: SnapshotTable) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabwise.operators.curation import curate, curated_trips, quarantined_trips
 from cabwise.operators.facts import trip_facts
 from cabwise.plans import curation
+from cabwise.sources.snapshots import SnapshotTable
 from cabwise.streaming import trips as streaming
 from cabwise.workspace import shared_root
 from tests import builders as B
@@ -128,3 +129,22 @@ def test_ingest_takes_many_small_files_in_one_micro_batch(spark):
     state = curation.trip_state(spark, f"{root}/state")
     assert state.latest().version == 0
     assert _sorted(curation.state_curated(state)) == _sorted(curated_trips(curate(everything, cities, calendar)))
+
+
+def test_merging_a_batch_does_not_shuffle_it(spark, monkeypatch):
+    cities, calendar = B.cities(spark, [("AA01", "Alpha")]), B.calendar(spark, "2024-01-01", "2024-04-30")
+    root = f"{shared_root(spark)}/streaming-tests/{uuid.uuid4().hex}"
+    state, plans, commit = curation.trip_state(spark, root), [], SnapshotTable.commit
+
+    def watched(self, changed, *args, **kwargs):
+        plans.append(changed._jdf.queryExecution().optimizedPlan().toString())
+        return commit(self, changed, *args, **kwargs)
+
+    monkeypatch.setattr(SnapshotTable, "commit", watched)
+    first, later = _first_arrivals(spark), _later_arrivals(spark)
+    for batch_id, records in enumerate((first, later)):
+        curation.merge_trip_batch(state, records, cities, calendar, batch_id)
+    assert len(plans) == 2 and not any("Window" in p for p in plans)
+    expected = curate(first.unionByName(later), cities, calendar)
+    assert _sorted(curation.state_curated(state)) == _sorted(curated_trips(expected))
+    assert _sorted(curation.state_quarantine(state)) == _sorted(quarantined_trips(expected))
