@@ -169,7 +169,9 @@ def start_live_facts(
     measures = trip_stream(spark, source_path, max_files_per_trigger, max_bytes_per_trigger).groupBy(*DAY_KEYS).agg(*trip_measures())
 
     def fold(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()  # used more than once; the aggregation behind it runs once
+        # Used more than once: the aggregation behind it runs once. Its many small partitions are packed first,
+        # since each of their tasks would report the measures of the whole stream to the driver at every use.
+        updates = updates.repartition(spark.sparkContext.defaultParallelism, *DAY_KEYS).persist()
         try:
             upsert_day_facts(table, updates, batch_id)
         finally:

@@ -148,3 +148,26 @@ def test_merging_a_batch_does_not_shuffle_it(spark, monkeypatch):
     expected = curate(first.unionByName(later), cities, calendar)
     assert _sorted(curation.state_curated(state)) == _sorted(curated_trips(expected))
     assert _sorted(curation.state_quarantine(state)) == _sorted(quarantined_trips(expected))
+
+
+def test_live_facts_pack_the_many_partitions_of_the_stream_state(spark, monkeypatch):
+    root = f"{shared_root(spark)}/streaming-tests/{uuid.uuid4().hex}"
+    everything = _many_small_files(spark, f"{root}/landing")
+    cores, partitions, upsert = spark.sparkContext.defaultParallelism, [], streaming.upsert_day_facts
+
+    def watched(table, updates, batch_id):
+        partitions.append(updates.rdd.getNumPartitions())
+        return upsert(table, updates, batch_id)
+
+    monkeypatch.setattr(streaming, "upsert_day_facts", watched)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        _run(streaming.start_live_facts(spark, f"{root}/landing", f"{root}/facts", f"{root}/checkpoint", max_bytes_per_trigger=1 << 20))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert partitions == [cores]
+    facts = streaming.day_facts_table(spark, f"{root}/facts").read()
+    assert {(r["city_id"], r["date"], r["trips"]) for r in facts.collect()} == {
+        (r["city_id"], r["date"], r["trips"]) for r in trip_facts(everything, ["city_id", "date"]).collect()
+    }
