@@ -21,6 +21,8 @@ from cabwise.llm.common import words_of
 HASHES = 128
 #: Longer words, such as whole sentences of scripts without blanks, are read byte by byte.
 LONGEST_WORD = 24
+#: Texts copied out of a batch at once, since a batch may hold ten thousand.
+TEXTS_AT_ONCE = 256
 
 
 def phrases(text: bytes) -> set[bytes]:
@@ -66,7 +68,7 @@ def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
     kept = [c for c in texts.columns if c not in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             made = [pa.array([fingerprint(t) for t in b[c].cast(pa.binary()).to_pylist()], pa.string()) for c in columns]
             yield pa.RecordBatch.from_arrays([*(b[c] for c in kept), *made], [*kept, *columns.values()])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from cabwise.llm import fingerprints
@@ -42,3 +43,14 @@ def test_odd_rows(spark):
     rows = fingerprints.with_fingerprints(documents(spark, ODD).select("doc_id", "text"), {"text": "fingerprint"}).collect()
     assert len(rows) == len(ODD) and all(r["fingerprint"] == "" for r in rows if r["doc_id"] in (1, 2, 3, 8))
     assert fingerprints.with_fingerprints(documents(spark, []).select("doc_id", "text"), {"text": "fingerprint"}).count() == 0
+
+
+def test_large_batches_are_read_a_few_texts_at_a_time(spark, monkeypatch):
+    texts, steps = spark.createDataFrame([(1, "one")], "doc_id long, text string"), []
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda self, run, schema: steps.append(run))
+    fingerprints.with_fingerprints(texts, {"text": "fingerprint"})
+    made = [prose(i, 20) for i in range(600)]
+    batches = list(steps[0](iter([pa.RecordBatch.from_pydict({"doc_id": list(range(600)), "text": made})])))
+    assert max(b.num_rows for b in batches) <= fingerprints.TEXTS_AT_ONCE
+    rows = pa.Table.from_batches(batches).to_pydict()
+    assert rows == {"doc_id": list(range(600)), "fingerprint": [fingerprints.fingerprint(t.encode()) for t in made]}
