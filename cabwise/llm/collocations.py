@@ -3,9 +3,9 @@
 Every position of a text is the start of a suffix of up to five words. Equal suffixes are
 summed inside each task, routed over the cluster by their leading words, and sorted word by
 word with a three-way quicksort: the rows equal to the pivot share a phrase, so their sum is
-its count, and a partition whose sum is too small is left without sorting it further. Two
-readings before that find the words and pairs of words that are frequent at all; suffixes
-end where they stop being so.
+its count, and a partition whose sum is too small is left without sorting it further. Three
+readings before that find the words, pairs and triples of words that are frequent at all;
+suffixes end where they stop being so.
 """
 
 from __future__ import annotations
@@ -88,13 +88,24 @@ class FrequentWords(dict):
             self.update([(_BREAK, 0), *kept])
 
 
-def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each word with the next one."""
-    mixed = (hashes[:-1] * _ODD) ^ hashes[1:]
+def _joined(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """A hash for each word, or pair of words, with the word that follows it."""
+    mixed = (hashes * _ODD) ^ following
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _runs(at: np.ndarray, hashes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where frequent pairs of words start, where two of them overlap in a triple, and the hashes of those triples.
+
+    ``at`` has the numbers of the words, ``hashes`` their hashes.
+    """
+    two = _joined(hashes[:-1], hashes[1:])
+    goes_on = passes(pairs, two) & (at[:-1] > 0) & (at[1:] > 0)
+    starts = np.flatnonzero(goes_on[:-1] & goes_on[1:])
+    return goes_on, starts, _joined(two[starts], hashes[starts + 2])
+
+
 def _summed(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different rows of a matrix, in order, and the sum of ``n`` over each."""
     order = np.lexsort(rows.T[::-1])
@@ -153,7 +164,8 @@ def _frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame
             for lang, tokens in _by_language(b):
                 numbers = known.setdefault(lang, FrequentWords(lang, words))
                 at = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-                found = _pair_hashes(np.array(numbers.hashes, np.uint64)[at])[(at[:-1] > 0) & (at[1:] > 0)]
+                hashes = np.array(numbers.hashes, np.uint64)[at]
+                found = _joined(hashes[:-1], hashes[1:])[(at[:-1] > 0) & (at[1:] > 0)]
                 new, n = np.unique(found, return_counts=True)
                 pairs, counts = add_counts(pairs, counts, new, n)
                 numbers.forget_others()
@@ -165,7 +177,26 @@ def _frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame
     return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
 
 
-def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
+def _frequent_triples(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, least: int) -> DataFrame:
+    """Hashes of the triples of neighbouring words that occur often enough.
+
+    Few triples consist of frequent pairs, so tasks hold none of them: Spark sums them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, FrequentWords] = {}
+        for b in batches:
+            for lang, tokens in _by_language(b):
+                numbers = known.setdefault(lang, FrequentWords(lang, words))
+                at = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+                _, _, found = _runs(at, np.array(numbers.hashes, np.uint64)[at], pairs)
+                numbers.forget_others()
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+
+    return docs.mapInArrow(run, "hash long").groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("hash")
+
+
+def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: int) -> DataFrame:
     """Suffixes (lang, phrase, n) of two words, and of three or more, summed within each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,13 +218,15 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: in
             for lang, tokens in _by_language(b):
                 numbers = known.setdefault(lang, FrequentWords(lang, words))
                 at = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-                goes_on = passes(pairs, _pair_hashes(np.array(numbers.hashes, np.uint64)[at])) & (at[:-1] > 0) & (at[1:] > 0)
+                goes_on, threes, hashes = _runs(at, np.array(numbers.hashes, np.uint64)[at], pairs)
                 starts = np.flatnonzero(goes_on)
                 new, alive = np.zeros((len(starts), longest), np.int32), np.ones(len(starts), bool)
-                new[:, 0] = at[starts]
-                at, goes_on = np.append(at, np.zeros(longest, np.int64)), np.append(goes_on, np.zeros(longest + 1, bool))
-                for k in range(1, longest):
-                    alive &= goes_on[starts + k - 1]
+                new[:, 0], new[:, 1] = at[starts], at[starts + 1]
+                whole = np.zeros(len(at) + longest, bool)
+                whole[threes] = passes(triples, hashes)
+                at = np.append(at, np.zeros(longest, np.int64))
+                for k in range(2, longest):
+                    alive &= whole[starts + k - 2]
                     new[:, k] = np.where(alive, at[starts + k], 0)
                 old, n = held.get(lang, (new[:0], np.zeros(0, np.int64)))
                 held[lang] = _summed(np.concatenate([old, new]), np.append(n, np.ones(len(new), np.int64)))
@@ -246,6 +279,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
 
     frequent_words = hash_filter(frequent.select("lang", "word").mapInArrow(add_hash, "hash long"))
     frequent_pairs = hash_filter(_frequent_pairs(docs, frequent_words, least))
+    frequent_triples = hash_filter(_frequent_triples(docs, frequent_words, frequent_pairs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -279,7 +313,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
             yield counted(pa.Table.from_batches(held))
 
     lead = F.xxhash64("lang", F.substring_index("phrase", " ", 3))
-    routed = _suffixes(docs, frequent_words, frequent_pairs, longest).withColumn("lead", lead).repartition("lead").sortWithinPartitions("lead")
+    routed = _suffixes(docs, frequent_words, frequent_pairs, frequent_triples, longest).withColumn("lead", lead).repartition("lead").sortWithinPartitions("lead")
     phrases = routed.mapInArrow(count, "lang string, phrase string, size int, f long")
     single = frequent.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), F.col("n").alias("f"))
     return staged(phrases.unionByName(single), "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("n"))

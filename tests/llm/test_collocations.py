@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -86,3 +87,21 @@ def test_counts_add_up_in_place_and_languages_share_one_bitmap():
     assert list(zip(keys.tolist(), sums.tolist())) == sorted(expected.items())
     bitmap = np.zeros(1 << 21, np.int64)
     assert all(np.shares_memory(np.asarray(collocations.FrequentWords(lang, bitmap).frequent), bitmap) for lang in ("en", "de"))
+
+
+def test_suffixes_end_where_triples_are_rare(spark, monkeypatch):
+    """Made-up texts: all pairs of four words are frequent, but only one phrase of three is."""
+    sent, suffixes = [], collocations._suffixes
+
+    def watched(*args):
+        sent.append(suffixes(*args))
+        return sent[-1]
+
+    monkeypatch.setattr(collocations, "_suffixes", watched)
+    words = ["ash", "elm", "fir", "oak"]
+    texts = [" ".join(p) for p in itertools.product(words, repeat=3)] * 3 + ["ash elm fir oak"] * 10
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    counts, _ = collocations.count_phrases(docs, 5, 10)
+    longer = {r["phrase"] for r in sent[0].collect() if r["phrase"].count(" ") > 1}
+    assert longer == {"ash elm fir oak", "ash elm fir", "elm fir oak"}
+    assert {(r["phrase"], r["f"]) for r in counts.where("size > 2").collect()} == {("ash elm fir oak", 10), ("ash elm fir", 13), ("elm fir oak", 13)}
