@@ -197,7 +197,11 @@ def _frequent_triples(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, lea
 
 
 def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: int) -> DataFrame:
-    """Suffixes (lang, phrase, n) of two words, and of three or more, summed within each task."""
+    """Suffixes (lang, phrase, n) of two words, and of three or more, summed within each task.
+
+    Every task sends most frequent phrases, and larger tables have more of both. So there is
+    one task per core, however many parts the texts are read in: it sums over all of its parts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, FrequentWords] = {}
@@ -236,7 +240,8 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, triples: np
         for lang in list(held):
             yield from rows(lang)
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(cores).mapInArrow(run, "lang string, phrase string, n long")
 
 
 def frequent_prefixes(rows: np.ndarray, n: np.ndarray, least: int) -> list[tuple[int, int, int]]:

@@ -105,3 +105,18 @@ def test_suffixes_end_where_triples_are_rare(spark, monkeypatch):
     longer = {r["phrase"] for r in sent[0].collect() if r["phrase"].count(" ") > 1}
     assert longer == {"ash elm fir oak", "ash elm fir", "elm fir oak"}
     assert {(r["phrase"], r["f"]) for r in counts.where("size > 2").collect()} == {("ash elm fir oak", 10), ("ash elm fir", 13), ("elm fir oak", 13)}
+
+
+def test_suffixes_do_not_multiply_with_the_parts_of_a_table(spark, monkeypatch):
+    sent, suffixes = [], collocations._suffixes
+
+    def watched(*args):
+        sent.append(suffixes(*args))
+        return sent[-1]
+
+    monkeypatch.setattr(collocations, "_suffixes", watched)
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(0, 80 * cores, 1, 8 * cores).selectExpr("'en' AS lang", "'ash elm fir oak' AS text")
+    counts, _ = collocations.count_phrases(docs, 5, 10)
+    assert sent[0].count() <= 5 * cores  # three pairs and two longer suffixes
+    assert {r["f"] for r in counts.collect()} == {80 * cores} and counts.count() == 10
